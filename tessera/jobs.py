@@ -24,8 +24,8 @@ def similar_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
     """The flagship: the k best pairs above ``threshold``, also written as one JSON result document."""
     best = S.similar_pairs(tables.vectors(spark, tables_dir), threshold, k)
     out = job_dir(spark, "similar_pairs", tables_dir)
-    pairs = sinks.write_pairs_with_document(best, out, S.PAIR_ORDER)
-    return pairs.orderBy(*S.PAIR_ORDER)
+    pairs = sinks.write_pairs_with_document(best, out, S.pair_order())
+    return pairs.orderBy(*S.pair_order())
 
 
 def similar_pairs_any(spark, tables_dir):
@@ -269,3 +269,83 @@ def chapter_index(spark, tables_dir):
 
 def reverse_text(spark, tables_dir):
     return X.reverse_text(_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Feed ETL and stored tables
+# ---------------------------------------------------------------------------------------------
+
+
+def position_report_load(spark, tables_dir):
+    """Parse the raw feed files, clean and bucket them, and append them once to the reports table."""
+    from tessera.plans import etl
+
+    out = job_dir(spark, "position_report_load", tables_dir)
+    return etl.load_feed_lines(tables.report_lines(spark, tables_dir), out)
+
+
+def report_line_rejects(spark, tables_dir):
+    from tessera.sources.feed import rejected_lines
+
+    return rejected_lines(tables.report_lines(spark, tables_dir))
+
+
+def union_report_feeds(spark, tables_dir):
+    """Typed reports (side 1) and the parsed raw feed (side 2) in one bag union."""
+    from pyspark.sql import functions as F
+
+    from tessera.sources.feed import parsed_reports
+    from tessera.sources.tables import REPORT_COLUMNS
+
+    typed = _reports(spark, tables_dir).select(F.lit(1).alias("side"), *REPORT_COLUMNS)
+    parsed = parsed_reports(tables.report_lines(spark, tables_dir)).select(F.lit(2).alias("side"), *REPORT_COLUMNS)
+    return typed.unionByName(parsed)
+
+
+def position_report_clean(spark, tables_dir):
+    """Clean and bucket typed reports and append them, once, to the clean reports table."""
+    from tessera.plans import etl
+
+    out = job_dir(spark, "position_report_clean", tables_dir)
+    return etl.append_clean_reports(_reports(spark, tables_dir), out)
+
+
+def report_partitioned_write(spark, tables_dir):
+    import os
+
+    from tessera.plans import etl
+
+    out = os.path.join(job_dir(spark, "report_partitioned_write", tables_dir), "reports_by_date")
+    return etl.write_by_report_date(_reports(spark, tables_dir), out)
+
+
+def vehicle_last_position_upsert(spark, tables_dir):
+    from tessera.plans import etl
+
+    out = job_dir(spark, "vehicle_last_position_upsert", tables_dir)
+    return etl.upsert_positions_by_file(_reports(spark, tables_dir), out)
+
+
+# ---------------------------------------------------------------------------------------------
+# Result relay and upload requests
+# ---------------------------------------------------------------------------------------------
+
+
+def result_relay(spark, tables_dir):
+    from tessera.plans import relay
+
+    out = job_dir(spark, "result_relay", tables_dir)
+    return relay.archive(tables.result_posts(spark, tables_dir), out)
+
+
+def result_post_rejects(spark, tables_dir):
+    from tessera.plans import relay
+
+    return relay.rejected_posts(tables.result_posts(spark, tables_dir))
+
+
+def upload_similar_pairs(spark, tables_dir):
+    from tessera.plans import uploads
+
+    out = job_dir(spark, "upload_similar_pairs", tables_dir)
+    return uploads.serve_uploads(tables.vector_files(spark, tables_dir), out)

@@ -27,19 +27,21 @@ from tessera.operators.ordering import top_k, top_k_per_group, top_k_with_ties
 from tessera.sources.sinks import EMPTY_DOCUMENT, json_cells, pack_document
 from tessera.operators.pairs import DEFAULT_BLOCK_ROWS, knn, pairs_by_join, score_histogram, scored_pairs
 
-PAIR_ORDER = [F.desc("score"), F.asc("id"), F.asc("id2")]
+def pair_order():
+    """Score descending, then id, then id2: the total order of every top-pairs result."""
+    return [F.desc("score"), F.asc("id"), F.asc("id2")]
 
 
 def similar_pairs(vectors: DataFrame, threshold: float = 0.5, k: int = 100, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The first k pairs above ``threshold`` by score descending, then id, id2."""
     candidates = scored_pairs(vectors, threshold=threshold, k=k, block_rows=block_rows)
-    return top_k(candidates, k, PAIR_ORDER)
+    return top_k(candidates, k, pair_order())
 
 
 def similar_pairs_by_join(vectors: DataFrame, threshold: float = 0.5, k: int = 100) -> DataFrame:
     """The same answer as :func:`similar_pairs` from a plain self-join; for small inputs and checks."""
     pairs = pairs_by_join(vectors).where(F.col("score") > threshold)
-    return top_k(pairs, k, PAIR_ORDER)
+    return top_k(pairs, k, pair_order())
 
 
 def similar_pairs_with_ties(vectors: DataFrame, threshold: float = 0.5, k: int = 100) -> DataFrame:
@@ -63,13 +65,13 @@ def approx_similar_pairs(vectors: DataFrame, threshold: float = 0.5, k: int = 10
     """
     rows = vectors if sample_fraction >= 1.0 else vectors.sample(fraction=sample_fraction, seed=17)
     candidates = scored_pairs(rows, threshold=threshold, k=k, block_rows=4 * DEFAULT_BLOCK_ROWS)
-    return top_k(candidates, k, PAIR_ORDER)
+    return top_k(candidates, k, pair_order())
 
 
 def pairs_per_upload(vectors: DataFrame, threshold: float = 0.5, k: int = 100) -> DataFrame:
     """Each upload's first k pairs above ``threshold``, numbered from 1 in ``pos``."""
     candidates = scored_pairs(vectors, keys=["upload_id"], threshold=threshold, k=k)
-    ranked = top_k_per_group(candidates, k, ["upload_id"], PAIR_ORDER)
+    ranked = top_k_per_group(candidates, k, ["upload_id"], pair_order())
     return ranked.select("upload_id", "id", "id2", "score", F.col("pos").cast("int"))
 
 
