@@ -61,13 +61,37 @@ def _close(x, y):
     return x == y
 
 
-def diff(spark_rows, duck_rows, digits=6, show=5):
+def _shape(row):
+    """The row with every float blanked out: rows that can match must share it."""
+    def blank(v):
+        if isinstance(v, float) or v in ("NaN", "inf", "-inf"):
+            return "<f>"
+        if isinstance(v, tuple):
+            return tuple(blank(x) for x in v)
+        return v
+    return repr(tuple(blank(x) for x in row))
+
+
+def diff(spark_rows, duck_rows, show=5):
     """None when the two row lists are equal as multisets, floats within 1e-9 relative."""
-    a = normalise(spark_rows, digits)
-    b = normalise(duck_rows, digits)
-    if a == b and _close(normalise(spark_rows, 17), normalise(duck_rows, 17)):
+    a = [tuple(_norm(x, 17) for x in r) for r in spark_rows]
+    b = [tuple(_norm(x, 17) for x in r) for r in duck_rows]
+    pool = {}
+    for r in b:
+        pool.setdefault(_shape(r), []).append(r)
+    unmatched = []
+    for r in a:
+        bucket = pool.get(_shape(r), [])
+        for i, cand in enumerate(bucket):
+            if _close(r, cand):
+                bucket.pop(i)
+                break
+        else:
+            unmatched.append(r)
+    left = [r for bucket in pool.values() for r in bucket]
+    if not unmatched and not left:
         return None
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:show]
-    only_b = [r for r in b if r not in sa][:show]
-    return f"spark {len(a)} rows, duckdb {len(b)} rows\nonly in spark: {only_a}\nonly in duckdb: {only_b}"
+    return (
+        f"spark {len(a)} rows, duckdb {len(b)} rows\n"
+        f"only in spark: {sorted(unmatched, key=repr)[:show]}\nonly in duckdb: {sorted(left, key=repr)[:show]}"
+    )
