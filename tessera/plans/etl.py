@@ -43,15 +43,15 @@ MANIFEST = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if _exists(spark, path):
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -76,7 +76,7 @@ def load_feed_lines(lines: DataFrame, table_dir: str) -> DataFrame:
     quarantine_path = os.path.join(table_dir, "quarantine")
     manifest_path = os.path.join(table_dir, "manifest")
 
-    loaded = _read_or_empty(spark, manifest_path, MANIFEST).select("source_file")
+    loaded = read_or_empty(spark, manifest_path, MANIFEST).select("source_file")
     pending = lines.join(loaded, "source_file", "left_anti")
     parsed = parse_feed_lines(pending)
 
@@ -93,13 +93,13 @@ def load_feed_lines(lines: DataFrame, table_dir: str) -> DataFrame:
 
 
 def read_reports_table(spark: SparkSession, path: str) -> DataFrame:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], CLEAN_REPORTS)
     return spark.read.schema(CLEAN_REPORTS).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _read_or_empty(spark, os.path.join(table_dir, "quarantine"), QUARANTINE).select(*QUARANTINE.fieldNames())
+    return read_or_empty(spark, os.path.join(table_dir, "quarantine"), QUARANTINE).select(*QUARANTINE.fieldNames())
 
 
 def append_clean_reports(reports: DataFrame, table_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def upsert_positions_by_file(reports: DataFrame, table_dir: str) -> DataFrame:
     spark = reports.sparkSession
     log_path = os.path.join(table_dir, "commits")
     versions = os.path.join(table_dir, "versions")
-    commits = _read_or_empty(spark, log_path, COMMITS)
+    commits = read_or_empty(spark, log_path, COMMITS)
     done = {r["source_file"]: r["version"] for r in commits.collect()}
     version = max(done.values(), default=-1)
     # The file list is metadata (one name per feed file); the merges themselves run on the cluster.

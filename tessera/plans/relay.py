@@ -75,21 +75,35 @@ def relay(posts: DataFrame) -> DataFrame:
     return unpack(winning_posts(posts))
 
 
-def archive(posts: DataFrame, out_dir: str) -> DataFrame:
-    """Run the relay: store rows and snapshots per stamp, quarantine rejects; return the stored rows."""
+def read_rows(spark, out_dir: str) -> DataFrame:
+    """The archived rows; a stamp whose winning post has no elements keeps only a marker row."""
+    stored = spark.read.schema(RELAY_ROWS).parquet(os.path.join(out_dir, "rows"))
+    return stored.where(F.col("pos").isNotNull()).select(*RELAY_ROWS.fieldNames())
+
+
+def archive(posts: DataFrame, out_dir: str, batch_id: int = 0) -> DataFrame:
+    """Run the relay: store rows and snapshots per stamp, quarantine rejects; return the stored rows.
+
+    A winning post with an empty ``data`` array is stored as one marker row with NULL ``pos``, so
+    that it still replaces whatever an earlier post left under its stamp.
+    """
     spark = posts.sparkSession
     winners = winning_posts(posts)
     rows = unpack(winners)
+    markers = winners.where(F.size("data") == 0).select(
+        "run_ts", "post_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("values_json")
+    )
     rows_path = os.path.join(out_dir, "rows")
-    replace_partitions(rows, rows_path, ["run_ts"])
+    replace_partitions(rows.unionByName(markers), rows_path, ["run_ts"])
     docs = pack_document(rows, ["run_ts"], F.col("values_json"))
     snapshots = winners.select("run_ts").join(docs, "run_ts", "left").select(
         "run_ts", F.coalesce("document", F.lit(EMPTY_DOCUMENT)).alias("document")
     )
     replace_partitions(snapshots, os.path.join(out_dir, "snapshots"), ["run_ts"], fmt="text")
+    # Rejects are kept per batch, so a replayed batch replaces its own rejects and no other's.
     replace_partitions(
-        rejected_posts(posts).withColumn("received_date", F.to_date("received_at")),
+        rejected_posts(posts).withColumn("batch_id", F.lit(batch_id).cast("long")),
         os.path.join(out_dir, "quarantine"),
-        ["received_date"],
+        ["batch_id"],
     )
-    return spark.read.schema(RELAY_ROWS).parquet(rows_path).select(*RELAY_ROWS.fieldNames())
+    return read_rows(spark, out_dir)
