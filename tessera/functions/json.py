@@ -6,32 +6,49 @@ and reports each value's type through ``schema_of_variant``; all of it runs in t
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPE = "BIGINT"
 NUMBER_TYPE_REGEX = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
 
+def with_parsed_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` with ``out``: the column ``text`` parsed by :func:`parse_json_value`, once per row.
+
+    The parse goes through a one-element ``explode``: the optimizer cannot push later filters on
+    the parsed value below that ``Generate`` node, so it never inlines (and repeats) the parse
+    inside them.
+    """
+    parsed = df.select("*", F.explode(F.array(F.try_parse_json(F.col(text)))).alias("_parsed"))
+    return parsed.select(*df.columns, checked_json(F.col(text), F.col("_parsed")).alias(out))
+
+
 def parse_json_value(text: Column) -> Column:
-    """The text parsed as one JSON value, or NULL when it is empty, malformed or followed by more text.
+    """The text parsed as one JSON value, or NULL when it is empty, malformed or followed by more text."""
+    return checked_json(text, F.try_parse_json(text))
+
+
+def checked_json(text: Column, v: Column) -> Column:
+    """``v`` (the parse of ``text``) when the value spans the whole text, else NULL.
 
     The parser stops after the first value, so the last non-blank character must close that value.
     """
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    last = F.substring(F.rtrim(F.regexp_replace(text, r"[\s]+$", "")), -1, 1)
+    body = F.regexp_replace(text, r"^\s+|\s+$", "")
+    first = F.substring(body, 1, 1)
+    last = F.substring(body, -1, 1)
     closes = (
-        F.when(kind.startswith("OBJECT"), last == "}")
-        .when(kind.startswith("ARRAY"), last == "]")
-        .when(kind == "STRING", last == '"')
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
+        .when(first == '"', (last == '"') & (F.length(body) > 1))
         .otherwise(F.lit(True))
     )
     return F.when(v.isNotNull() & closes, v)
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object. Looks only at the type of the value's root, never its members."""
+    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def field(v: Column, name: str, type_: str = "variant") -> Column:

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.json import compact_json, field, is_object, parse_json_value
-from tessera.sources.sinks import EMPTY_DOCUMENT, pack_document, replace_partitions
+from tessera.functions.json import compact_json, field, with_parsed_json
+from tessera.sources.sinks import replace_partitions
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -38,11 +38,11 @@ def epoch_seconds(ts: str) -> F.Column:
 
 def classify_posts(posts: DataFrame) -> DataFrame:
     """Posts with their parsed body ``doc``, ``data`` array and rejection ``reason`` (NULL if accepted)."""
-    doc = parse_json_value(F.col("body"))
-    staged = posts.select("post_id", "received_at", doc.alias("doc"))
+    staged = with_parsed_json(posts.select("post_id", "received_at", "body"), "body", "doc").drop("body")
     data = field(F.col("doc"), "data", "array<variant>")
-    staged = staged.select("*", F.when(is_object(F.col("doc")), data).alias("data"))
-    good_element = F.forall("data", lambda e: is_object(e) & field(e, "values").isNotNull())
+    # A member lookup is NULL on anything but an object, so it also tells objects apart.
+    staged = staged.select("*", data.alias("data"))
+    good_element = F.forall("data", lambda e: field(e, "values").isNotNull())
     reason = (
         F.when(F.col("doc").isNull(), F.lit("not_json"))
         .when(F.col("data").isNull(), F.lit("no_data"))
@@ -57,10 +57,15 @@ def rejected_posts(posts: DataFrame) -> DataFrame:
 
 def winning_posts(posts: DataFrame) -> DataFrame:
     """Accepted posts that win their run stamp: latest receipt, then largest post id."""
-    accepted = classify_posts(posts).where(F.col("reason").isNull()).withColumn("run_ts", epoch_seconds("received_at"))
-    best = accepted.groupBy("run_ts").agg(F.max(F.struct("received_at", "post_id")).alias("_w"))
-    winners = best.select("run_ts", F.col("_w")["post_id"].alias("post_id"))
-    return accepted.join(winners, ["run_ts", "post_id"]).select("run_ts", "post_id", "data")
+    return _winners(classify_posts(posts))
+
+
+def _winners(classified: DataFrame) -> DataFrame:
+    accepted = classified.where(F.col("reason").isNull()).withColumn("run_ts", epoch_seconds("received_at"))
+    # A stamp holds the posts of one second, so its window group stays small.
+    latest = Window.partitionBy("run_ts").orderBy(F.desc("received_at"), F.desc("post_id"))
+    ranked = accepted.withColumn("_r", F.row_number().over(latest))
+    return ranked.where(F.col("_r") == 1).select("run_ts", "post_id", "data")
 
 
 def unpack(winners: DataFrame) -> DataFrame:
@@ -75,35 +80,52 @@ def relay(posts: DataFrame) -> DataFrame:
     return unpack(winning_posts(posts))
 
 
-def read_rows(spark, out_dir: str) -> DataFrame:
-    """The archived rows; a stamp whose winning post has no elements keeps only a marker row."""
-    stored = spark.read.schema(RELAY_ROWS).parquet(os.path.join(out_dir, "rows"))
-    return stored.where(F.col("pos").isNotNull()).select(*RELAY_ROWS.fieldNames())
+SNAPSHOT = T.StructType([T.StructField("value", T.StringType()), T.StructField("run_ts", T.LongType())])
+
+
+def snapshot_documents(winners: DataFrame) -> DataFrame:
+    """``run_ts`` and its snapshot ``{"post_id": id, "data": [values, ...]}``, values in order."""
+    rows = unpack(winners)
+    packed = rows.groupBy("run_ts").agg(F.sort_array(F.collect_list(F.struct("pos", "values_json"))).alias("_v"))
+    items = packed.select("run_ts", F.array_join(F.transform("_v", lambda c: c["values_json"]), ",").alias("_items"))
+    docs = winners.select("run_ts", "post_id").join(items, "run_ts", "left")
+    body = F.concat(
+        F.lit('{"post_id":'), F.col("post_id").cast("string"), F.lit(',"data":['), F.coalesce("_items", F.lit("")), F.lit("]}")
+    )
+    return docs.select("run_ts", body.alias("document"))
+
+
+def read_snapshots(spark, out_dir: str) -> DataFrame:
+    """The archived snapshots unpacked again: one row per element of each stamp's winning post."""
+    path = os.path.join(out_dir, "snapshots")
+    stored = spark.read.schema(SNAPSHOT).text(path)
+    doc = F.parse_json(F.col("value"))
+    parsed = stored.select("run_ts", field(doc, "post_id", "bigint").alias("post_id"), field(doc, "data", "array<variant>").alias("data"))
+    exploded = parsed.select("run_ts", "post_id", F.posexplode("data").alias("pos", "values"))
+    return exploded.select("run_ts", "post_id", F.col("pos").cast("int"), compact_json(F.col("values")).alias("values_json"))
 
 
 def archive(posts: DataFrame, out_dir: str, batch_id: int = 0) -> DataFrame:
-    """Run the relay: store rows and snapshots per stamp, quarantine rejects; return the stored rows.
+    """Run the relay: one snapshot folder per stamp, rejects quarantined; returns the snapshots read back.
 
-    A winning post with an empty ``data`` array is stored as one marker row with NULL ``pos``, so
-    that it still replaces whatever an earlier post left under its stamp.
+    Bodies are parsed once; the parsed posts are kept (memory, spilling to disk) for the two writes.
+    Each stamp's snapshot is one file, replaced when a later post wins the stamp.
     """
+    from pyspark import StorageLevel
+
     spark = posts.sparkSession
-    winners = winning_posts(posts)
-    rows = unpack(winners)
-    markers = winners.where(F.size("data") == 0).select(
-        "run_ts", "post_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("values_json")
-    )
-    rows_path = os.path.join(out_dir, "rows")
-    replace_partitions(rows.unionByName(markers), rows_path, ["run_ts"])
-    docs = pack_document(rows, ["run_ts"], F.col("values_json"))
-    snapshots = winners.select("run_ts").join(docs, "run_ts", "left").select(
-        "run_ts", F.coalesce("document", F.lit(EMPTY_DOCUMENT)).alias("document")
-    )
-    replace_partitions(snapshots, os.path.join(out_dir, "snapshots"), ["run_ts"], fmt="text")
-    # Rejects are kept per batch, so a replayed batch replaces its own rejects and no other's.
-    replace_partitions(
-        rejected_posts(posts).withColumn("batch_id", F.lit(batch_id).cast("long")),
-        os.path.join(out_dir, "quarantine"),
-        ["batch_id"],
-    )
-    return read_rows(spark, out_dir)
+    classified = classify_posts(posts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        winners = _winners(classified)
+        snapshots = snapshot_documents(winners).repartition("run_ts")
+        replace_partitions(snapshots, os.path.join(out_dir, "snapshots"), ["run_ts"], fmt="text")
+        # Rejects are kept per batch, so a replayed batch replaces its own rejects and no other's.
+        rejects = classified.where(F.col("reason").isNotNull()).select("post_id", "received_at", "reason")
+        replace_partitions(
+            rejects.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1),
+            os.path.join(out_dir, "quarantine"),
+            ["batch_id"],
+        )
+    finally:
+        classified.unpersist()
+    return read_snapshots(spark, out_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.json import field, is_integer, is_number, is_object, parse_json_value
+from tessera.functions.json import field, is_integer, is_number, with_parsed_json
 from tessera.plans.similarity import pairs_per_upload
 from tessera.sources.sinks import EMPTY_DOCUMENT, json_cells, pack_document, replace_partitions
 
@@ -52,15 +52,12 @@ def upload_records(files: DataFrame) -> DataFrame:
     lines = lines.select("upload_id", "rec_no", F.regexp_replace("_text", "\r$", "").alias("_text")).where(
         F.trim(F.col("_text")) != ""
     )
-    from_lines = lines.select(
-        "upload_id",
-        "rec_no",
-        parse_json_value(F.col("_text")).alias("record"),
-    ).withColumn("reason", F.when(F.col("record").isNull(), F.lit("bad_json")))
-
-    arrays = files.where(F.col("encoding").isin("array", "multiline")).select(
-        "upload_id", F.try_variant_get(parse_json_value(F.col("body")), "$", "array<variant>").alias("_items")
+    from_lines = with_parsed_json(lines, "_text", "record").select("upload_id", "rec_no", "record").withColumn(
+        "reason", F.when(F.col("record").isNull(), F.lit("bad_json"))
     )
+
+    bodies = with_parsed_json(files.where(F.col("encoding").isin("array", "multiline")).select("upload_id", "body"), "body", "_doc")
+    arrays = bodies.select("upload_id", F.try_variant_get(F.col("_doc"), "$", "array<variant>").alias("_items"))
     bad_bodies = arrays.where(F.col("_items").isNull()).select(
         "upload_id", F.lit(-1).alias("rec_no"), F.lit(None).cast("variant").alias("record"), F.lit("bad_body").alias("reason")
     )
@@ -76,8 +73,7 @@ def upload_records(files: DataFrame) -> DataFrame:
     rec = F.col("record")
     emb = field(rec, "embedding", "array<variant>")
     valid = (
-        is_object(rec)
-        & is_integer(field(rec, "id"))
+        is_integer(field(rec, "id"))
         & F.coalesce(F.size(emb) > 0, F.lit(False))
         & F.coalesce(F.forall(emb, lambda x: is_number(x)), F.lit(False))
     )

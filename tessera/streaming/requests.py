@@ -26,9 +26,9 @@ def relay_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_b
 
     posts = spark.readStream.schema(RESULT_POSTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     _run(posts.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
-    if not path_exists(spark, os.path.join(out_dir, "rows")):
+    if not path_exists(spark, os.path.join(out_dir, "snapshots")):
         return spark.createDataFrame([], relay.RELAY_ROWS)
-    return relay.read_rows(spark, out_dir)
+    return relay.read_snapshots(spark, out_dir)
 
 
 def upload_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:
