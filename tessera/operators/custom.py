@@ -77,10 +77,23 @@ def aggregate_by_key(df: DataFrame, key: str, value: str, spec: AggregateSpec) -
     def final_state(pdf: pd.DataFrame) -> pd.DataFrame:
         states = pdf[[f.name for f in state_fields]].to_numpy(dtype=np.float64)
         merged = spec.merge(np.vstack([np.asarray([spec.zero], dtype=np.float64), states]))
-        return pd.DataFrame([(pdf[key].iat[0], *merged)], columns=[key, *[f.name for f in state_fields]])
+        # Arrow reads a pandas NaN as NULL, so final states leave Python as exact text.
+        return pd.DataFrame([(pdf[key].iat[0], *[_as_text(m) for m in merged])], columns=[key, *[f.name for f in state_fields]])
 
+    text_schema = T.StructType([T.StructField(key, key_type), *[T.StructField(f.name, T.StringType()) for f in state_fields]])
     partials = staged.mapInPandas(partial_states, schema)
-    return partials.groupBy(key).applyInPandas(final_state, schema)
+    finals = partials.groupBy(key).applyInPandas(final_state, text_schema)
+    return finals.select(key, *[F.col(f.name).cast(spec.state_type).alias(f.name) for f in state_fields])
+
+
+def _as_text(value) -> str:
+    """A double as text that Spark casts back to the same value, NaN and infinities included."""
+    v = float(value)
+    if np.isnan(v):
+        return "NaN"
+    if np.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    return repr(v)
 
 
 def _key_value(k):

@@ -88,9 +88,16 @@ def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_b
     """
     table = os.path.join(out_dir, "reports")
     rows = _stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
-    firsts = rows.groupBy(*REPORT_IDENTITY).applyInPandasWithState(
-        _first_sighting, POSITION_REPORTS, _SEEN, "append", GroupStateTimeout.NoTimeout
+    # Pandas cannot tell NaN from NULL, so doubles cross into Python as their exact text form.
+    doubles = [f.name for f in POSITION_REPORTS.fields if isinstance(f.dataType, T.DoubleType)]
+    as_text = T.StructType(
+        [T.StructField(f.name, T.StringType()) if f.name in doubles else f for f in POSITION_REPORTS.fields]
     )
+    encoded = rows.select(*[F.col(c).cast("string").alias(c) if c in doubles else F.col(c) for c in REPORT_COLUMNS])
+    firsts = encoded.groupBy(*REPORT_IDENTITY).applyInPandasWithState(
+        _first_sighting, as_text, _SEEN, "append", GroupStateTimeout.NoTimeout
+    )
+    firsts = firsts.select(*[F.col(c).cast("double").alias(c) if c in doubles else F.col(c) for c in REPORT_COLUMNS])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
