@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,17 +79,19 @@ def load_feed_lines(lines: DataFrame, table_dir: str) -> DataFrame:
 
     loaded = read_or_empty(spark, manifest_path, MANIFEST).select("source_file")
     pending = lines.join(loaded, "source_file", "left_anti")
-    parsed = parse_feed_lines(pending)
-
-    data = parsed.where(F.col("kind") == "data").select(*REPORT_COLUMNS)
-    kept = with_buckets(data)
-    replace_partitions(kept.select(*CLEAN_COLUMNS), reports_path, ["source_file"])
-    rejects = parsed.where(F.col("kind") == "reject").select(*QUARANTINE.fieldNames())
-    replace_partitions(rejects, quarantine_path, ["source_file"])
-    files = pending.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines")).select(
-        "source_file", "lines", F.current_timestamp().alias("loaded_at")
-    )
-    replace_partitions(files, manifest_path, ["source_file"])
+    # Parsed once and kept (memory, spilling to disk) for the three writes below.
+    parsed = parse_feed_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        data = parsed.where(F.col("kind") == "data").select(*REPORT_COLUMNS)
+        replace_partitions(with_buckets(data).select(*CLEAN_COLUMNS), reports_path, ["source_file"])
+        rejects = parsed.where(F.col("kind") == "reject").select(*QUARANTINE.fieldNames())
+        replace_partitions(rejects, quarantine_path, ["source_file"])
+        files = parsed.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines")).select(
+            "source_file", "lines", F.current_timestamp().alias("loaded_at")
+        )
+        replace_partitions(files, manifest_path, ["source_file"])
+    finally:
+        parsed.unpersist()
     return read_reports_table(spark, reports_path)
 
 

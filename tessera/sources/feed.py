@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.barrier import fence
 from tessera.sources.tables import POSITION_REPORT_FIELDS
 
 FEED_COLUMNS = [f.name for f in POSITION_REPORT_FIELDS.fields]
@@ -50,9 +51,10 @@ def _raw(field: Column) -> Column:
 
 
 def _time_value(text: Column) -> Column:
-    parts = [F.regexp_extract(text, TIME_REGEX, i).cast("int") for i in range(1, 7)]
-    matched = text.rlike(TIME_REGEX)
-    return F.when(matched, F.try_make_timestamp_ntz(*parts))
+    # The regex fixes every position, so the parts are plain substrings.
+    spans = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    parts = [F.substring(text, start, length).cast("int") for start, length in spans]
+    return F.when(text.rlike(TIME_REGEX), F.try_make_timestamp_ntz(*parts))
 
 
 def _double_value(text: Column) -> Column:
@@ -75,7 +77,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("_text"), "\t", -1)
     staged = staged.select("*", fields.alias("_f"), F.size(fields).alias("_nf"))
     raw = {name: _raw(F.get(F.col("_f"), i)) for i, name in enumerate(FEED_COLUMNS)}
-    staged = staged.select("source_file", "line_no", "line", "_text", "_nf", *[c.alias(f"_r_{n}") for n, c in raw.items()])
+    staged = fence(staged.select("source_file", "line_no", "line", "_text", "_nf", *[c.alias(f"_r_{n}") for n, c in raw.items()]))
 
     r = {n: F.col(f"_r_{n}") for n in FEED_COLUMNS}
     time_value = _time_value(r["time_received"])
@@ -108,14 +110,14 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     }
     classified = staged.select("*", kind.alias("kind"), reason.alias("reason"))
     is_data = F.col("kind") == "data"
-    return classified.select(
+    return fence(classified.select(
         "source_file",
         "line_no",
         "line",
         "kind",
         "reason",
         *[F.when(is_data, expr).cast(POSITION_REPORT_FIELDS[name].dataType).alias(name) for name, expr in typed.items()],
-    )
+    ))
 
 
 def parsed_reports(lines: DataFrame) -> DataFrame:
