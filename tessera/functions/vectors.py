@@ -57,3 +57,10 @@ def self_dot(vec) -> Column:
 
 def norm(vec) -> Column:
     return F.sqrt(self_dot(vec))
+
+
+def dot_ml(a, b) -> Column:
+    """Dot product of two ML vector columns, through their arrays; no Python function involved."""
+    from pyspark.ml.functions import vector_to_array
+
+    return dot(vector_to_array(_col(a)), vector_to_array(_col(b)))

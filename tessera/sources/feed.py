@@ -34,15 +34,15 @@ DOUBLE_FIELDS = ["latitude", "longitude", "distance_along_trip", "next_scheduled
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read feed files with their header, the null token and an explicit schema."""
-    return spark.read.csv(
+    reader = spark.read.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    return reader.csv(
         path,
         schema=POSITION_REPORT_FIELDS,
         sep="\t",
         header=True,
         nullValue=NULL_TOKEN,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
         mode="PERMISSIVE",
-    ).withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    ).withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def _raw(field: Column) -> Column:
