@@ -182,3 +182,36 @@ def test_upload_pairs_match_python_decoding(spark, tables_dir):
             want.append((upload, x, y, round(-negs, 9), pos))
     got = [(r.upload_id, r.id, r.id2, round(r.score, 9), r.pos) for r in jobs.upload_similar_pairs(spark, tables_dir).collect()]
     assert sorted(got) == sorted(want)
+
+
+def _qualifying(tables_dir):
+    rows = [r for r in _vectors(tables_dir) if r[1] is not None and r[2] is not None and all(x is not None and math.isfinite(x) for x in r[2])]
+    out = Counter()
+    for i, a in enumerate(rows):
+        for b in rows[i + 1 :]:
+            x, y = (a, b) if a[1] < b[1] else (b, a)
+            if x[1] != y[1] and len(x[2]) == len(y[2]):
+                s = _dot(x[2], y[2])
+                if s > 0.5:
+                    out[(x[1], y[1], round(s, 9))] += 1
+    return out
+
+
+def test_any_and_approx_pairs_are_sub_multisets(spark, tables_dir):
+    q = _qualifying(tables_dir)
+    exact = [(r.id, r.id2, round(r.score, 9)) for r in jobs.similar_pairs(spark, tables_dir).collect()]
+    for name in ("similar_pairs_any", "approx_similar_pairs"):
+        got = Counter((r.id, r.id2, round(r.score, 9)) for r in getattr(jobs, name)(spark, tables_dir).collect())
+        assert sum(got.values()) == min(100, sum(q.values()))
+        assert all(q[k] >= n for k, n in got.items())
+    approx = Counter((r.id, r.id2, round(r.score, 9)) for r in jobs.approx_similar_pairs(spark, tables_dir).collect())
+    found = sum(min(n, approx[k]) for k, n in Counter(exact).items())
+    assert found >= (len(exact) if len(exact) < 10 else 0.9 * len(exact))
+
+
+def test_preview_is_a_sub_multiset(spark, tables_dir):
+    path = os.path.join(tables_dir, "position_reports.parquet")
+    rows = Counter(repr(tuple(r)) for r in duckdb.sql(f"SELECT * FROM '{path}'").fetchall())
+    got = Counter(repr(tuple(r)) for r in jobs.report_preview(spark, tables_dir).collect())
+    assert sum(got.values()) == min(20, sum(rows.values()))
+    assert all(rows[k] >= n for k, n in got.items())
