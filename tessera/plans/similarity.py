@@ -56,15 +56,14 @@ def similar_pairs_any(vectors: DataFrame, threshold: float = 0.5, k: int = 100)
     return candidates.limit(k)
 
 
-def approx_similar_pairs(vectors: DataFrame, threshold: float = 0.5, k: int = 100, sample_fraction: float = 1.0) -> DataFrame:
-    """Up to k high-scoring pairs above ``threshold``, each with its exact score.
+def approx_similar_pairs(vectors: DataFrame, threshold: float = 0.5, k: int = 100) -> DataFrame:
+    """Up to k high-scoring pairs above ``threshold``, each with its exact score; the quick variant.
 
-    Scores each length group with larger blocks (fewer, bigger matrix products, less copying) and
-    keeps each tile's k best. With ``sample_fraction`` below 1, only that share of tiles' rows is
-    scored, which trades recall of the top pairs for time.
+    Candidates come from single-precision matrix products (about twice the speed and half the
+    memory of the exact job's), with the candidate margin widened to float32 rounding, so it
+    still finds every top pair; scores are rescored exactly before the cut.
     """
-    rows = vectors if sample_fraction >= 1.0 else vectors.sample(fraction=sample_fraction, seed=17)
-    candidates = scored_pairs(rows, threshold=threshold, k=k, block_rows=4 * DEFAULT_BLOCK_ROWS)
+    candidates = scored_pairs(vectors, threshold=threshold, k=k, single_precision=True)
     return top_k(candidates, k, pair_order())
 
 

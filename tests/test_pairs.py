@@ -118,3 +118,10 @@ def test_nearest_neighbors_rank_order(spark):
     df = _random_vectors(spark, 120, [3], 2, seed=9)
     out = S.nearest_neighbors(df, k=5).collect()
     assert all(1 <= r.rank <= 5 for r in out)
+
+
+def test_single_precision_candidates_give_the_exact_answer(spark):
+    df = _random_vectors(spark, 400, [4, 5], 1, seed=11)
+    exact = [tuple(r) for r in S.similar_pairs(df, 0.5, 40, block_rows=32).collect()]
+    fast = [tuple(r) for r in P.scored_pairs(df, threshold=0.5, k=40, block_rows=32, single_precision=True).orderBy(F.desc("score"), "id", "id2").limit(40).collect()]
+    assert fast == exact
