@@ -1,22 +1,22 @@
-"""Every job that has reference SQL returns the same rows as DuckDB does on the same tables."""
+"""Every job that has DuckDB SQL returns the same rows as DuckDB does on the same tables."""
 
 import os
 
 import pytest
 
 from tessera import jobs
-from tessera.plans import reference_sql
+from tessera.plans import duckdb_sql
 
 from compare import diff, duckdb_rows
 
-NAMES = sorted(reference_sql.all_queries())
+NAMES = sorted(duckdb_sql.all_queries())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     got = getattr(jobs, name)(spark, tables_dir).collect()
-    want = duckdb_rows(tables_dir, reference_sql.query(name))
+    want = duckdb_rows(tables_dir, duckdb_sql.query(name))
     problem = diff(got, want)
     assert problem is None, problem
