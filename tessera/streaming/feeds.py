@@ -177,17 +177,32 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
     return counts.select("route_id", "report_hour", "reports", "vehicles")
 
 
+_HOURLY = T.StructType(
+    [
+        T.StructField("route_id", T.StringType()),
+        T.StructField("report_hour", T.StringType()),
+        T.StructField("reports", T.LongType()),
+        T.StructField("vehicles", T.LongType()),
+    ]
+)
+
+
 def hourly_counts_with_watermark(
     spark: SparkSession, source_dir: str, out_dir: str, lateness: str = "2 hours", files_per_batch: int = 2
 ) -> DataFrame:
     """Hourly reports and vehicles per route with a lateness limit, in event time.
 
-    Reports older than the watermark (the latest time seen minus ``lateness``) are dropped;
-    repeats within the lateness limit count once. An hour's row is written once, when the
-    watermark passes its end. Vehicles are an approximate distinct count, the only distinct count
-    a streaming aggregation keeps.
+    Reports older than the watermark (the latest time seen minus ``lateness``) are dropped, so an
+    hour is closed once the watermark passes its end; repeats within the limit count once. Counts
+    are emitted in update mode and upserted per (route, hour) into a table versioned by batch, so
+    hours still open when the input ends are stored too. Vehicles are an approximate distinct
+    count, the only distinct count a streaming aggregation keeps.
     """
-    table = os.path.join(out_dir, "counts")
+    versions = os.path.join(out_dir, "versions")
+
+    def path(v: int) -> str:
+        return os.path.join(versions, f"v={v:012d}")
+
     rows = _stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
     timed = rows.where(clean_position() & F.col("time_received").isNotNull()).withColumn(
         "event_time", F.col("time_received").cast("timestamp")
@@ -196,20 +211,25 @@ def hourly_counts_with_watermark(
     counts = once.groupBy(F.window("event_time", "1 hour").alias("w"), F.col("inferred_route_id").alias("route_id")).agg(
         F.count(F.lit(1)).alias("reports"), F.approx_count_distinct("vehicle_id", 0.01).alias("vehicles")
     )
-    out = counts.select(
-        "route_id",
-        F.date_format(F.col("w.start"), "yyyy-MM-dd HH:00:00").alias("report_hour"),
-        "reports",
-        "vehicles",
+    updates = counts.select(
+        "route_id", F.date_format(F.col("w.start"), "yyyy-MM-dd HH:00:00").alias("report_hour"), "reports", "vehicles"
     )
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
+        previous = (
+            spark.read.schema(_HOURLY).parquet(path(batch_id - 1))
+            if batch_id > 0 and etl.path_exists(spark, path(batch_id - 1))
+            else spark.createDataFrame([], _HOURLY)
+        )
+        keys = ["route_id", "report_hour"]
+        kept = previous.join(batch.select(*keys), [previous[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
+        kept.unionByName(batch.select(*_HOURLY.fieldNames())).write.mode("overwrite").parquet(path(batch_id))
 
-    _run(out.writeStream.outputMode("append").foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
-    if not etl.path_exists(spark, table):
-        return spark.createDataFrame([], "route_id string, report_hour string, reports bigint, vehicles bigint")
-    return spark.read.parquet(table).select("route_id", "report_hour", "reports", "vehicles")
+    _run(updates.writeStream.outputMode("update").foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
+    if not etl.path_exists(spark, versions):
+        return spark.createDataFrame([], _HOURLY)
+    latest = max(int(r["v"]) for r in spark.read.parquet(versions).select("v").distinct().collect())
+    return spark.read.schema(_HOURLY).parquet(path(latest)).select(*_HOURLY.fieldNames())
 
 
 # ---------------------------------------------------------------------------------------------
