@@ -349,3 +349,8 @@ def upload_similar_pairs(spark, tables_dir):
 
     out = job_dir(spark, "upload_similar_pairs", tables_dir)
     return uploads.serve_uploads(tables.vector_files(spark, tables_dir), out)
+
+
+def vehicle_daily_distance(spark, tables_dir):
+    """Fleet mileage: metres driven per vehicle and day over its de-duplicated clean track."""
+    return R.vehicle_daily_distance(_reports(spark, tables_dir))

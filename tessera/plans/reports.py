@@ -368,3 +368,30 @@ def sum_count_by_vehicle(reports: DataFrame) -> DataFrame:
     rows = reports.select("vehicle_id", F.col("distance_along_trip").alias("value"))
     out = aggregate_by_key(rows, key="vehicle_id", value="value", spec=sum_count_spec())
     return out.select("vehicle_id", F.col("state_0").alias("total"), F.col("state_1").cast("long").alias("n"))
+
+
+def vehicle_daily_distance(reports: DataFrame) -> DataFrame:
+    """Per vehicle and day: distinct clean reports, legs between consecutive ones, and metres driven.
+
+    The track is the de-duplicated clean reports in (time, file, line) order; a leg joins two
+    consecutive reports of the same calendar day, and its length is the great-circle distance.
+    """
+    rows = dedup_reports(timed_clean(reports))
+    pairs = successive(
+        rows, "vehicle_id", ["time_received", "source_file", "line_no"], _hour("time_received"), carry=["latitude", "longitude"]
+    )
+    legs = pairs.where(F.to_date("prev_time_received") == F.to_date("time_received")).select(
+        "vehicle_id",
+        F.to_date("time_received").alias("report_date"),
+        _haversine(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude")).alias("metres"),
+    )
+    per_leg = legs.groupBy("vehicle_id", "report_date").agg(F.count(F.lit(1)).alias("legs"), F.sum("metres").alias("metres"))
+    days = rows.groupBy("vehicle_id", report_date().alias("report_date")).agg(F.count(F.lit(1)).alias("reports"))
+    joined = days.join(per_leg, ["vehicle_id", "report_date"], "left")
+    return joined.select(
+        "vehicle_id",
+        "report_date",
+        "reports",
+        F.coalesce("legs", F.lit(0)).cast("long").alias("legs"),
+        F.coalesce("metres", F.lit(0.0)).alias("metres"),
+    )

@@ -53,11 +53,11 @@ def normalise(rows, digits=9):
     return sorted(out, key=repr)
 
 
-def _close(x, y):
+def _close(x, y, abs_tol=1e-9):
     if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=abs_tol)
     if isinstance(x, tuple) and isinstance(y, tuple):
-        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+        return len(x) == len(y) and all(_close(p, q, abs_tol) for p, q in zip(x, y))
     return x == y
 
 
@@ -72,8 +72,8 @@ def _shape(row):
     return repr(tuple(blank(x) for x in row))
 
 
-def diff(spark_rows, duck_rows, show=5):
-    """None when the two row lists are equal as multisets, floats within 1e-9 relative."""
+def diff(spark_rows, duck_rows, show=5, abs_tol=1e-9):
+    """None when the two row lists are equal as multisets, floats within 1e-9 relative (or abs_tol)."""
     a = [tuple(_norm(x, 17) for x in r) for r in spark_rows]
     b = [tuple(_norm(x, 17) for x in r) for r in duck_rows]
     pool = {}
@@ -83,7 +83,7 @@ def diff(spark_rows, duck_rows, show=5):
     for r in a:
         bucket = pool.get(_shape(r), [])
         for i, cand in enumerate(bucket):
-            if _close(r, cand):
+            if _close(r, cand, abs_tol):
                 bucket.pop(i)
                 break
         else:

@@ -11,6 +11,10 @@ from compare import diff, duckdb_rows
 
 NAMES = sorted(duckdb_sql.all_queries())
 
+# Great-circle lengths of sub-metre legs differ in the last bits between the two engines' sine and
+# cosine; a micrometre is far below what the job reports.
+ABS_TOL = {"vehicle_daily_distance": 1e-6}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
@@ -18,5 +22,5 @@ def test_matches_duckdb_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     got = getattr(jobs, name)(spark, tables_dir).collect()
     want = duckdb_rows(tables_dir, duckdb_sql.query(name))
-    problem = diff(got, want)
+    problem = diff(got, want, abs_tol=ABS_TOL.get(name, 1e-9))
     assert problem is None, problem
