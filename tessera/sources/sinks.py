@@ -53,9 +53,15 @@ def write_pairs_with_document(pairs: DataFrame, out_dir: str, order: Sequence[Co
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it has rows for."""
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it has rows for.
+
+    The rebalance hint lets adaptive execution group rows by partition value into files of a
+    sensible size: small values share a task (few files per folder), while a value holding a
+    large share of the rows is split over several tasks instead of one.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format(fmt)

@@ -29,8 +29,22 @@ def _stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a stream over every file present, then stop.
+
+    The stream copies the session's settings when it starts, and its first batch fixes the number
+    of state-store partitions in the checkpoint for good. That number follows the cluster's
+    parallelism here rather than the session's shuffle setting, which is often sized for batch
+    jobs and would make every micro-batch open that many state stores per stateful operator.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
