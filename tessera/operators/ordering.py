@@ -43,6 +43,20 @@ def with_range_offsets(df: DataFrame, range_col: str, local_index: str, out_col:
     return df.join(offsets, range_col).withColumn(out_col, (F.col("_offset") + F.col(local_index)).cast("long")).drop("_offset")
 
 
+def with_row_index(df: DataFrame, range_col: Column, order: Sequence[Column], out_col: str = "idx") -> DataFrame:
+    """A gapless 0-based index in the order (range_col, *order), without a single-partition sort.
+
+    ``range_col`` must not decrease along ``order`` (for example a date, a coarse bucket of the
+    order key, or a file name); rows are numbered inside each range with ``row_number`` and shifted
+    by the number of rows in earlier ranges. A range is numbered by one task, so ranges should be
+    fine enough to stay small.
+    """
+    staged = df.withColumn("_range", range_col)
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    numbered = staged.withColumn("_local", local)
+    return with_range_offsets(numbered, "_range", "_local", out_col).drop("_range", "_local")
+
+
 def zip_by_position(left: DataFrame, right: DataFrame, idx: str = "idx") -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right`` by a 0-based index column.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,12 @@ def xor_checksum(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         F.coalesce(F.bit_xor(value), F.lit(0).cast("long")).alias("checksum"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def rows_per_partition(df: DataFrame) -> DataFrame:
+    """How the rows of a DataFrame spread over its current partitions: a physical skew report.
+
+    Empty partitions do not appear. ``share`` is each partition's fraction of all rows.
+    """
+    counts = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))

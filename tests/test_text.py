@@ -72,3 +72,23 @@ def test_corpus_index_is_gapless_and_zip_fails_on_unequal_sides(spark, lines):
     right = spark.createDataFrame([(0, 1), (1, 2), (2, 3)], "idx bigint, w int")
     with pytest.raises(Exception):
         zip_by_position(left, right).collect()
+
+
+def test_row_index_by_ranges_equals_a_global_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tessera.operators.ordering import with_row_index
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), F.col("id").alias("v")).repartition(7)
+    got = with_row_index(df, F.floor(F.col("k") / 250), [F.col("k"), F.col("v")])
+    want = df.withColumn("idx", F.row_number().over(Window.orderBy("k", "v")) - 1)
+    assert sorted(map(tuple, got.select("k", "v", "idx").collect())) == sorted(map(tuple, want.select("k", "v", "idx").collect()))
+
+
+def test_rows_per_partition(spark):
+    from tessera.operators.stats import rows_per_partition
+
+    df = spark.range(0, 100).repartition(4)
+    got = rows_per_partition(df).collect()
+    assert sum(r.rows for r in got) == 100 and abs(sum(r.share for r in got) - 1) < 1e-12
