@@ -50,7 +50,7 @@ def upload_records(files: DataFrame) -> DataFrame:
         "upload_id", F.posexplode(F.split("body", "\n", -1)).alias("rec_no", "_text")
     )
     lines = lines.select("upload_id", "rec_no", F.regexp_replace("_text", "\r$", "").alias("_text")).where(
-        F.trim(F.col("_text")) != ""
+        ~F.col("_text").rlike(r"^\s*$")
     )
     from_lines = with_parsed_json(lines, "_text", "record").select("upload_id", "rec_no", "record").withColumn(
         "reason", F.when(F.col("record").isNull(), F.lit("bad_json"))

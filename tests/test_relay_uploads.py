@@ -48,6 +48,7 @@ def _files(spark):
             '{"id": 1, "embedding": [1, 0]}',
             '{"id": 2, "embedding": [1.0, 0.0], "meta": {"a": 1}}',
             "",
+            " \t ",
             '{"id": "3", "embedding": [1, 0]}',
             '{"id": 4.5, "embedding": [1, 0]}',
             '{"id": 5, "embedding": [1, null]}',
