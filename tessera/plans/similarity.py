@@ -25,7 +25,7 @@ from tessera.functions.vectors import (
 from tessera.operators.components import connected_components
 from tessera.operators.ordering import top_k, top_k_per_group, top_k_with_ties
 from tessera.sources.sinks import EMPTY_DOCUMENT, json_cells, pack_document
-from tessera.operators.pairs import DEFAULT_BLOCK_ROWS, knn, pairs_by_join, score_histogram, scored_pairs
+from tessera.operators.pairs import DEFAULT_BLOCK_ROWS, knn, pairs_by_join, score_histogram, scored_pairs, self_knn
 
 def pair_order():
     """Score descending, then id, then id2: the total order of every top-pairs result."""
@@ -96,7 +96,7 @@ def pack_pairs_document(vectors: DataFrame, threshold: float = 0.5, k: int = 100
 
 def nearest_neighbors(vectors: DataFrame, k: int = 5) -> DataFrame:
     """For every scorable row, its k best other rows of equal length and another id."""
-    found = knn(vectors, vectors, k=k, payload=["upload_id"])
+    found = self_knn(vectors, k=k, payload=["upload_id"])
     return found.select("upload_id", "id", "id2", "score", F.col("rank").cast("int"))
 
 

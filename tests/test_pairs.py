@@ -125,3 +125,17 @@ def test_single_precision_candidates_give_the_exact_answer(spark):
     exact = [tuple(r) for r in S.similar_pairs(df, 0.5, 40, block_rows=32).collect()]
     fast = [tuple(r) for r in P.scored_pairs(df, threshold=0.5, k=40, block_rows=32, single_precision=True).orderBy(F.desc("score"), "id", "id2").limit(40).collect()]
     assert fast == exact
+
+
+def test_self_knn_equals_queries_against_corpus(spark):
+    df = _random_vectors(spark, 300, [3, 4], 2, seed=21)
+    sym = P.self_knn(df, k=4, payload=["upload_id"], block_rows=20).select("rid", "id", "id2", "score", "rank")
+    asym = P.knn(df, df, k=4, payload=["upload_id"], block_rows=20).select("rid", "id", "id2", "score", "rank")
+
+    def by_row(rows):
+        out = {}
+        for r in rows:
+            out.setdefault(r.id, []).append((r.rank, r.id2, round(r.score, 12)))
+        return sorted(sorted(v) for v in out.values())
+
+    assert by_row(sym.collect()) == by_row(asym.collect())
