@@ -3,13 +3,13 @@
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import etl
 from tessera.plans import reports as R
 from tessera.sources.feed import HEADER_LINE, parse_feed_lines
 
+# Feed lines and coordinates below are made up for the test.
 GOOD = "2014-08-01 05:59:59\tBUS1\t40.7\t-73.9\t10.5\t1\tIN_PROGRESS\tR1\tT1\t5.0\tS1"
 LINES = [
     ("f_2014-08-01.tsv", 0, HEADER_LINE),

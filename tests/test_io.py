@@ -5,7 +5,6 @@ import os
 import tempfile
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot, dot_ml
 from tessera.plans.uploads import read_vector_json
@@ -13,6 +12,9 @@ from tessera.sources.feed import HEADER_LINE, read_feed_files
 from tessera.sources.sinks import replace_partitions, write_json
 
 
+# Every file written below is made up for the test.
+
+
 def test_feed_files_read_with_header_and_null_token(spark):
     folder = tempfile.mkdtemp(prefix="feed-")
     rows = [

@@ -1,8 +1,6 @@
 """Physical plans: top-k, rank limits, pushdown, pruning, and no Python where none is needed."""
 
-import os
 
-from pyspark.sql import functions as F
 
 from tessera.plans import reports as R
 from tessera.plans import similarity as S

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators.custom import aggregate_by_key, fold_spec, sum_count_spec
 from tessera.operators.stats import summary_statistics, xor_checksum

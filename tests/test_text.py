@@ -4,6 +4,7 @@ import pytest
 
 from tessera.plans import texts as X
 
+# Books made up for the test: headings, decoys, blank lines, CRLF, empty and NULL bodies.
 BOOKS = [
     (1, "Book", "Preface\nI. First\nbody\n\nII. Second\n III. indented\niv. lower\nL. Fifty\nIIII.x\nTHE END\ntail"),
     (2, "Crlf", "a b\r\nc\rd\n"),
