@@ -93,3 +93,20 @@ def test_rows_per_partition(spark):
     df = spark.range(0, 100).repartition(4)
     got = rows_per_partition(df).collect()
     assert sum(r.rows for r in got) == 100 and abs(sum(r.share for r in got) - 1) < 1e-12
+
+
+def test_map_records_runs_a_python_function_per_line(spark, lines):
+    from pyspark.sql import types as T
+
+    from tessera.operators.records import map_records
+
+    def reverse_line(line):
+        if line is None:
+            return (None,)
+        return ("".join(w[::-1] + "\n " for w in line.split(" ")),)
+
+    _, ln = lines
+    out = T.StructType([T.StructField("reversed", T.StringType())])
+    got = sorted(map(tuple, map_records(ln, reverse_line, ["line"], out, keep=["text_id", "line_no"]).collect()))
+    want = sorted(map(tuple, X.reverse_text(ln).collect()))
+    assert got == want
