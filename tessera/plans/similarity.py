@@ -25,7 +25,7 @@ from tessera.functions.vectors import (
 from tessera.operators.components import connected_components
 from tessera.operators.ordering import top_k, top_k_per_group, top_k_with_ties
 from tessera.sources.sinks import EMPTY_DOCUMENT, json_cells, pack_document
-from tessera.operators.pairs import DEFAULT_BLOCK_ROWS, knn, pairs_by_join, score_histogram, scored_pairs, self_knn
+from tessera.operators.pairs import DEFAULT_BLOCK_ROWS, banded_pairs, knn, pairs_by_join, score_histogram, scored_pairs, self_knn
 
 def pair_order():
     """Score descending, then id, then id2: the total order of every top-pairs result."""
@@ -56,14 +56,21 @@ def similar_pairs_any(vectors: DataFrame, threshold: float = 0.5, k: int = 100)
     return candidates.limit(k)
 
 
-def approx_similar_pairs(vectors: DataFrame, threshold: float = 0.5, k: int = 100) -> DataFrame:
+def approx_similar_pairs(vectors: DataFrame, threshold: float = 0.5, k: int = 100, method: str = "single_precision", **lsh) -> DataFrame:
     """Up to k high-scoring pairs above ``threshold``, each with its exact score; the quick variant.
 
-    Candidates come from single-precision matrix products (about twice the speed and half the
-    memory of the exact job's), with the candidate margin widened to float32 rounding, so it
-    still finds every top pair; scores are rescored exactly before the cut.
+    ``single_precision`` (default): candidates from float32 matrix products (about twice the speed
+    and half the memory of the exact job's) with the margin widened to float32 rounding, so every
+    top pair is still found. ``lsh``: only rows sharing a random-hyperplane bucket in some band are
+    compared (see :func:`tessera.operators.pairs.banded_pairs`), which avoids comparing every pair
+    at very large scale but buckets by angle alone: a high dot product between long vectors at a
+    wide angle can be missed, so it suits near-duplicate search over normalised vectors best.
+    Scores are exact either way.
     """
-    candidates = scored_pairs(vectors, threshold=threshold, k=k, single_precision=True)
+    if method == "lsh":
+        candidates = banded_pairs(vectors, threshold=threshold, k=k, **lsh)
+    else:
+        candidates = scored_pairs(vectors, threshold=threshold, k=k, single_precision=True)
     return top_k(candidates, k, pair_order())
 
 

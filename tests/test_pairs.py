@@ -139,3 +139,20 @@ def test_self_knn_equals_queries_against_corpus(spark):
         return sorted(sorted(v) for v in out.values())
 
     assert by_row(sym.collect()) == by_row(asym.collect())
+
+
+def test_banded_pairs_find_near_duplicates_once(spark):
+    rnd = random.Random(4)
+    rows = []
+    for i in range(300):
+        base = [rnd.gauss(0, 1) for _ in range(16)]
+        rows.append((1, 2 * i, base, None))
+        # A near copy of every vector, made up for the test: cosine about 0.99.
+        rows.append((1, 2 * i + 1, [x + rnd.gauss(0, 0.1) for x in base], None))
+    df = spark.createDataFrame(rows, SCHEMA)
+    exact = {(r.id, r.id2): r.score for r in S.similar_pairs(df, 0.5, 100).collect()}
+    got = S.approx_similar_pairs(df, 0.5, 100, method="lsh", bands=12, bits=10, block_rows=64).collect()
+    assert len({(r.id, r.id2) for r in got}) == len(got) <= 100
+    assert all(abs(exact.get((r.id, r.id2), r.score) - r.score) < 1e-12 for r in got)
+    found = sum((r.id, r.id2) in exact for r in got)
+    assert found >= 0.9 * len(exact)
