@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_PATTERN = "yyyy-MM-dd HH:00:00"
+from tessera.functions.times import day_text, hour_text
+
 DATE_PATTERN = "yyyy-MM-dd"
 FILE_DATE_REGEX = r"bus_positions_(\d{4}-\d{2}-\d{2})"
 
@@ -59,11 +60,12 @@ def reject_reason(lat: str = "latitude", lon: str = "longitude") -> Column:
 
 def hour_bucket(ts: str = "time_received") -> Column:
     """The timestamp floored to its hour, as text; NULL for a NULL time. No time-zone shift."""
-    return F.date_format(F.col(ts), HOUR_PATTERN)
+    return hour_text(ts)
 
 
 def date_bucket(ts: str = "time_received") -> Column:
-    return F.date_format(F.col(ts), DATE_PATTERN)
+    """The timestamp's calendar day, as text; NULL for a NULL time. No time-zone shift."""
+    return day_text(ts)
 
 
 def report_date(ts: str = "time_received") -> Column:

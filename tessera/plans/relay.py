@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.times import epoch_micros
 from tessera.functions.json import compact_json, field, with_parsed_json
 from tessera.sources.sinks import replace_partitions
 
-EPOCH = "1970-01-01 00:00:00"
-
 RELAY_ROWS = T.StructType(
     [
         T.StructField("run_ts", T.LongType()),
@@ -32,8 +31,7 @@ RELAY_ROWS = T.StructType(
 
 def epoch_seconds(ts: str) -> F.Column:
     """A timestamp without time zone as whole epoch seconds, floored."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
-    return F.floor(micros / F.lit(1_000_000)).cast("long")
+    return F.floor(epoch_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
 def classify_posts(posts: DataFrame) -> DataFrame:

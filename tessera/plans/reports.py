@@ -21,6 +21,7 @@ from tessera.functions.reports import (
     reject_reason,
     report_date,
 )
+from tessera.functions.times import hour_key, micros_between
 from tessera.operators.ordering import top_k
 from tessera.operators.stats import summary_statistics
 from tessera.operators.tracks import successive
@@ -189,7 +190,7 @@ def late_reports(reports: DataFrame) -> DataFrame:
     day_start = fd.cast("timestamp_ntz")
     rows = reports.select("source_file", "line_no", "vehicle_id", "time_received", fd.alias("file_date"), day_start.alias("_start"))
     late = rows.where(F.col("time_received").isNotNull() & (F.col("time_received") < F.col("_start")))
-    lag = F.timestamp_diff("MICROSECOND", F.col("time_received"), F.col("_start")).cast("double") / F.lit(3.6e9)
+    lag = micros_between("time_received", "_start").cast("double") / F.lit(3.6e9)
     return late.select("source_file", "line_no", "vehicle_id", "time_received", "file_date", lag.alias("lag_hours"))
 
 
@@ -304,13 +305,13 @@ def report_preview(reports: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _hour(ts: str) -> F.Column:
-    return F.date_trunc("hour", F.col(ts))
+    return hour_key(ts)
 
 
 def vehicle_track_gaps(reports: DataFrame, minutes: float = 10.0) -> DataFrame:
     times = timed_clean(reports).select("vehicle_id", "time_received").distinct()
     pairs = successive(times, "vehicle_id", ["time_received"], _hour("time_received"))
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_time_received"), F.col("time_received")).cast("double") / F.lit(6e7)
+    gap = micros_between("prev_time_received", "time_received").cast("double") / F.lit(6e7)
     return pairs.select(
         "vehicle_id",
         F.col("prev_time_received").alias("gap_start"),
@@ -332,7 +333,7 @@ def vehicle_speed_outliers(reports: DataFrame, max_speed: float = 40.0) -> DataF
     pairs = successive(
         rows, "vehicle_id", ["time_received", "source_file", "line_no"], _hour("time_received"), carry=["latitude", "longitude"]
     )
-    seconds = F.timestamp_diff("MICROSECOND", F.col("prev_time_received"), F.col("time_received")).cast("double") / F.lit(1e6)
+    seconds = micros_between("prev_time_received", "time_received").cast("double") / F.lit(1e6)
     metres = _haversine(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     moves = pairs.where(F.col("time_received") > F.col("prev_time_received")).select(
         "vehicle_id",

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.reports import REPORT_IDENTITY, clean_position, hour_bucket
+from tessera.functions.times import epoch_micros, hour_text_from_micros
 from tessera.plans import etl
 from tessera.sources.feed import parse_feed_lines
 from tessera.sources.sinks import replace_partitions
@@ -218,15 +219,16 @@ def hourly_counts_with_watermark(
         return os.path.join(versions, f"v={v:012d}")
 
     rows = _stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
+    # Event time is the wall-clock time read as UTC, so windows never shift with the session zone.
     timed = rows.where(clean_position() & F.col("time_received").isNotNull()).withColumn(
-        "event_time", F.col("time_received").cast("timestamp")
+        "event_time", F.timestamp_micros(epoch_micros("time_received"))
     )
     once = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(REPORT_IDENTITY)
     counts = once.groupBy(F.window("event_time", "1 hour").alias("w"), F.col("inferred_route_id").alias("route_id")).agg(
         F.count(F.lit(1)).alias("reports"), F.approx_count_distinct("vehicle_id", 0.01).alias("vehicles")
     )
     updates = counts.select(
-        "route_id", F.date_format(F.col("w.start"), "yyyy-MM-dd HH:00:00").alias("report_hour"), "reports", "vehicles"
+        "route_id", hour_text_from_micros(F.unix_micros(F.col("w.start"))).alias("report_hour"), "reports", "vehicles"
     )
 
     def commit(batch: DataFrame, batch_id: int) -> None:

@@ -24,3 +24,20 @@ def test_matches_duckdb_sql(spark, data_root, folder, name):
     want = duckdb_rows(tables_dir, duckdb_sql.query(name))
     problem = diff(got, want, abs_tol=ABS_TOL.get(name, 1e-9))
     assert problem is None, problem
+
+
+TIME_JOBS = ["hourly_route_counts", "late_reports", "vehicle_track_gaps", "vehicle_speed_outliers", "position_report_load"]
+
+
+@pytest.mark.parametrize("name", TIME_JOBS)
+def test_time_jobs_ignore_the_session_time_zone(spark, data_root, name):
+    # New York skips an hour on 2031-03-09, inside the feed's dates.
+    tables_dir = os.path.join(data_root, "sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = getattr(jobs, name)(spark, tables_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    problem = diff(got, duckdb_rows(tables_dir, duckdb_sql.query(name)), abs_tol=ABS_TOL.get(name, 1e-9))
+    assert problem is None, problem
