@@ -376,6 +376,7 @@ def vehicle_daily_distance(reports: DataFrame) -> DataFrame:
 
     The track is the de-duplicated clean reports in (time, file, line) order; a leg joins two
     consecutive reports of the same calendar day, and its length is the great-circle distance.
+    Metres are rounded to the millimetre.
     """
     rows = dedup_reports(timed_clean(reports))
     pairs = successive(
@@ -394,5 +395,5 @@ def vehicle_daily_distance(reports: DataFrame) -> DataFrame:
         "report_date",
         "reports",
         F.coalesce("legs", F.lit(0)).cast("long").alias("legs"),
-        F.coalesce("metres", F.lit(0.0)).alias("metres"),
+        F.round(F.coalesce("metres", F.lit(0.0)), 3).alias("metres"),
     )

@@ -11,5 +11,5 @@ legs AS (
              + cos(radians(la1)) * cos(radians(la2)) * pow(sin(radians(lo2 - lo1) / 2), 2))))) AS metres
   FROM p WHERE t1 IS NOT NULL AND CAST(t1 AS DATE) = CAST(t2 AS DATE) GROUP BY 1, 2),
 days AS (SELECT vehicle_id, CAST(time_received AS DATE) AS report_date, count(*) AS reports FROM d GROUP BY 1, 2)
-SELECT days.vehicle_id, days.report_date, reports, coalesce(legs, 0) AS legs, coalesce(metres, 0.0) AS metres
+SELECT days.vehicle_id, days.report_date, reports, coalesce(legs, 0) AS legs, round(coalesce(metres, 0.0), 3) AS metres
 FROM days LEFT JOIN legs USING (vehicle_id, report_date)

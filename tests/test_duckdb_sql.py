@@ -11,9 +11,9 @@ from compare import diff, duckdb_rows
 
 NAMES = sorted(duckdb_sql.all_queries())
 
-# Great-circle lengths of sub-metre legs differ in the last bits between the two engines' sine and
-# cosine; a micrometre is far below what the job reports.
-ABS_TOL = {"vehicle_daily_distance": 1e-6}
+# Great-circle lengths differ in the last bits between the two engines' sine and cosine; the job
+# reports millimetres, so a sum right at a rounding boundary may land a millimetre apart.
+ABS_TOL = {"vehicle_daily_distance": 1e-3}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
