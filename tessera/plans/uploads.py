@@ -85,9 +85,9 @@ def upload_records(files: DataFrame) -> DataFrame:
     )
 
 
-def decoded_vectors(files: DataFrame) -> DataFrame:
+def decoded_vectors(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Valid records as ``upload_id, vec_id, embedding``."""
-    recs = upload_records(files).where(F.col("reason").isNull())
+    recs = (records if records is not None else upload_records(files)).where(F.col("reason").isNull())
     return recs.select(
         "upload_id",
         field(F.col("record"), "id", "bigint").alias("vec_id"),
@@ -95,8 +95,9 @@ def decoded_vectors(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_records(files: DataFrame) -> DataFrame:
-    recs = upload_records(files).where(F.col("reason").isNotNull())
+def rejected_records(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """The quarantine: unparsable lines, invalid records and unparsable bodies, with the reason."""
+    recs = (records if records is not None else upload_records(files)).where(F.col("reason").isNotNull())
     return recs.select("upload_id", "rec_no", F.to_json("record").alias("record"), "reason")
 
 
@@ -110,10 +111,18 @@ def serve_uploads(files: DataFrame, out_dir: str, threshold: float = 0.5, k: int
     Documents and pairs are partitioned by upload, so rerunning an upload replaces its document.
     Returns the stored pairs.
     """
+    from pyspark import StorageLevel
+
     spark = files.sparkSession
     pairs_path = os.path.join(out_dir, "pairs")
-    pairs = upload_similar_pairs(files, threshold, k)
-    replace_partitions(pairs, pairs_path, ["upload_id"])
+    # Bodies are decoded once and kept (memory, spilling to disk) for the pairs and the quarantine.
+    records = upload_records(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pairs = pairs_per_upload(decoded_vectors(files, records), threshold, k)
+        replace_partitions(pairs, pairs_path, ["upload_id"])
+        replace_partitions(rejected_records(files, records), os.path.join(out_dir, "quarantine"), ["upload_id"])
+    finally:
+        records.unpersist()
     uploads = files.select("upload_id")
     stored = spark.read.schema(STORED_PAIRS).parquet(pairs_path).join(uploads, "upload_id", "left_semi")
     docs = pack_document(stored, ["upload_id"], json_cells("id", "id2", "score"))
@@ -121,5 +130,4 @@ def serve_uploads(files: DataFrame, out_dir: str, threshold: float = 0.5, k: int
         "upload_id", F.coalesce("document", F.lit(EMPTY_DOCUMENT)).alias("document")
     )
     replace_partitions(documents, os.path.join(out_dir, "documents"), ["upload_id"], fmt="text")
-    replace_partitions(rejected_records(files), os.path.join(out_dir, "quarantine"), ["upload_id"])
     return stored.select("upload_id", "id", "id2", "score", "pos")
