@@ -342,7 +342,8 @@ def vehicle_speed_outliers(reports: DataFrame, max_speed: float = 40.0) -> DataF
         metres.alias("metres"),
         seconds.alias("_seconds"),
     )
-    return moves.select("vehicle_id", "from_time", "to_time", "metres", (F.col("metres") / F.col("_seconds")).alias("speed")).where(
+    speed = F.try_divide(F.col("metres"), F.col("_seconds"))
+    return moves.select("vehicle_id", "from_time", "to_time", "metres", speed.alias("speed")).where(
         F.col("speed") > max_speed
     )
 
