@@ -1,5 +1,7 @@
 """Physical plans: top-k, rank limits, pushdown, pruning, and no Python where none is needed."""
 
+import re
+
 
 
 from tessera.plans import reports as R
@@ -38,4 +40,4 @@ def test_text_and_report_functions_stay_in_the_jvm(spark, sf001):
 
 def test_track_windows_are_partitioned_by_vehicle_and_hour(spark, sf001):
     p = plan(R.vehicle_track_gaps(tables.position_reports(spark, sf001)))
-    assert "hashpartitioning(vehicle_id" in p and "date_trunc" in p.lower()
+    assert re.search(r"hashpartitioning\(vehicle_id#\d+, _b#\d+", p)
