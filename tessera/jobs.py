@@ -416,3 +416,8 @@ def upload_similar_pairs(spark, tables_dir):
 def vehicle_daily_distance(spark, tables_dir):
     """Fleet mileage: metres driven per vehicle and day over its de-duplicated clean track."""
     return R.vehicle_daily_distance(_reports(spark, tables_dir))
+
+
+def route_headway_summary(spark, tables_dir):
+    """Bunching check: minutes between consecutive vehicle arrivals per route, stop and hour."""
+    return R.route_headway_summary(_reports(spark, tables_dir))

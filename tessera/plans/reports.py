@@ -398,3 +398,47 @@ def vehicle_daily_distance(reports: DataFrame) -> DataFrame:
         F.coalesce("legs", F.lit(0)).cast("long").alias("legs"),
         F.round(F.coalesce("metres", F.lit(0.0)), 3).alias("metres"),
     )
+
+
+def route_headway_summary(reports: DataFrame) -> DataFrame:
+    """Per route, stop and hour: arrivals and the minutes between consecutive arrivals at the stop.
+
+    A visit is one vehicle on one trip heading for one stop; it arrives with its report closest
+    to the stop (smallest distance to it, then earliest time, file and line). Arrivals at a
+    (route, stop) are taken in time order (then vehicle, trip); each arrival after the first has a
+    headway, the minutes since the previous one, counted in the hour of the later arrival. Uses
+    de-duplicated clean reports with a time, route, trip, stop and stop distance.
+    """
+    rows = dedup_reports(timed_clean(reports)).where(
+        F.col("inferred_route_id").isNotNull()
+        & F.col("inferred_trip_id").isNotNull()
+        & F.col("next_scheduled_stop_id").isNotNull()
+        & F.col("next_scheduled_stop_distance").isNotNull()
+        & ~F.isnan("next_scheduled_stop_distance")
+    )
+    closest = F.min(
+        F.struct("next_scheduled_stop_distance", "time_received", "source_file", "line_no", "inferred_route_id")
+    )
+    visits = rows.groupBy("vehicle_id", "inferred_trip_id", "next_scheduled_stop_id").agg(closest.alias("_v"))
+    arrivals = visits.select(
+        F.concat_ws("\u0000", F.col("_v.inferred_route_id"), "next_scheduled_stop_id").alias("_stop_key"),
+        F.col("_v.inferred_route_id").alias("route_id"),
+        F.col("next_scheduled_stop_id").alias("stop_id"),
+        F.col("_v.time_received").alias("arrival"),
+        "vehicle_id",
+        F.col("inferred_trip_id").alias("trip_id"),
+    )
+    pairs = successive(
+        arrivals, "_stop_key", ["arrival", "vehicle_id", "trip_id"], hour_key("arrival"), carry=["route_id", "stop_id"]
+    )
+    headways = pairs.select(
+        "route_id",
+        "stop_id",
+        hour_bucket("arrival").alias("hour"),
+        (micros_between("prev_arrival", "arrival").cast("double") / F.lit(6e7)).alias("minutes"),
+    )
+    return headways.groupBy("route_id", "stop_id", "hour").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.round(F.avg("minutes"), 6).alias("mean_headway_minutes"),
+        F.max("minutes").alias("max_headway_minutes"),
+    )
