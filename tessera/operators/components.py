@@ -41,22 +41,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(moved.unionByName(kept))
 
 
-def _fingerprint(edges: DataFrame):
-    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
-    return row["n"], row["h"]
+def _unchanged(new: DataFrame, old: DataFrame) -> bool:
+    """True when two distinct edge lists hold exactly the same edges."""
+    if new.count() != old.count():
+        return False
+    return new.join(old, ["src", "dst"], "left_anti").limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """(vertex, component) for every vertex touched by an edge; component is its smallest vertex."""
     ensure_checkpoint_dir(edges.sparkSession)
     current = _canonical(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))).checkpoint()
-    last = _fingerprint(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        now = _fingerprint(current)
-        if now == last:
+        previous = current
+        current = _small_star(_large_star(previous)).checkpoint()
+        if _unchanged(current, previous):
             break
-        last = now
     else:
         raise RuntimeError("connected components did not converge")
     # At convergence every edge points from a vertex to the smallest vertex of its component.
