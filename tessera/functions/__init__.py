@@ -1,0 +1 @@
+"""Column expressions: vectors, report cleaning and buckets, text, JSON and wall-clock time."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the feed, relay and upload jobs."""
