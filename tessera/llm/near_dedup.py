@@ -1,11 +1,11 @@
 """Near-duplicate groups by ProbMinHash, banding and exact verification.
 
 Each text is a set of shingles of five words, whose weights grow with the logarithm of how often they
-occur, so that a repeated line does not outweigh the rest. ProbMinHash lets every
-shingle arrive as a Poisson process whose rate is its weight; each arrival falls on one of the
-signature's registers, and the earliest shingle on a register is its value. Shingles whose next arrival
-comes after every register's current value are done, so long texts end early. Two signatures agree on a
-register with a probability equal to the texts' probability Jaccard similarity.
+occur, so that a repeated line does not outweigh the rest. ProbMinHash lets every shingle arrive as a
+Poisson process whose rate is its weight; each arrival falls on one of the signature's registers, and
+the earliest shingle on a register is its value. Shingles whose next arrival comes after every
+register's current value are done, so long texts end early. Two signatures agree on a register with a
+probability equal to the texts' probability Jaccard similarity.
 
 Texts that agree on all registers of a band meet in a bucket. In each bucket all texts are compared with
 one centre, by the exact Jaccard similarity of their shingle sets. Texts that resemble no centre yet
@@ -40,11 +40,12 @@ def prob_minhash(hashes: np.ndarray, weights: np.ndarray, counts: np.ndarray, re
     owner = np.repeat(np.arange(len(counts)), counts)
     table = np.full(len(counts) * registers, np.inf).view(np.uint64)
     name, time = hashes & NAME, np.zeros(len(hashes))
-    state, rate = hashes, weights
+    seed, rate, arrived = hashes, weights, 0
     while len(owner):
         # With few shingles left, each takes several arrivals at once.
         steps = int(np.clip(100_000 // len(owner), 1, 64))
-        state = mix(state[:, None] + np.arange(1, steps + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        nth = np.arange(arrived + 1, arrived + steps + 1, dtype=np.uint64)
+        state = mix(seed[:, None] + nth * np.uint64(0x9E3779B97F4A7C15))
         wait = -np.log(((state >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / rate[:, None]
         times = time[:, None] + np.cumsum(wait, axis=1)
         register = mix(state ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(registers)
@@ -52,8 +53,8 @@ def prob_minhash(hashes: np.ndarray, weights: np.ndarray, counts: np.ndarray, re
         np.minimum.at(table, slot.ravel(), ((times.view(np.uint64) & ~NAME) | name[:, None]).ravel())
         latest = table.view(float).reshape(len(counts), registers).max(axis=1)
         going = times[:, -1] < latest[owner]
-        owner, name, rate = owner[going], name[going], rate[going]
-        state, time = state[going, -1], times[going, -1]
+        owner, name, rate, seed = owner[going], name[going], rate[going], seed[going]
+        time, arrived = times[going, -1], arrived + steps
     return table.reshape(len(counts), registers) & NAME
 
 
