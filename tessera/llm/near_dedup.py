@@ -7,10 +7,14 @@ the earliest shingle on a register is its value. Shingles whose next arrival com
 register's current value are done, so long texts end early. Two signatures agree on a register with a
 probability equal to the texts' probability Jaccard similarity.
 
-Texts that agree on all registers of a band meet in a bucket. In each bucket all texts are compared with
-one centre, by the exact Jaccard similarity of their shingle sets. Texts that resemble no centre yet
-supply the next ones, twice as many in each round, which are again compared with the whole bucket. So a
-large group of copies costs one comparison a copy, and no text is dropped from a bucket unresolved.
+Texts that agree on all registers of a band meet in a bucket. Each bucket's smallest id is its centre, and
+buckets with the same centre are one group, whose members are compared with the centre by the exact
+Jaccard similarity of their shingle sets.
+Members unlike it may still resemble other members, so some of them become further centres, more in each
+round, until all are settled. Two exact bounds spare most of these comparisons: one minus the similarity
+is a metric, so similar members are about as similar to the first centre; and shingles that no other
+member has limit what a text can share. A large group of copies costs about one comparison a copy, and
+no group is cut.
 """
 
 from __future__ import annotations
@@ -29,8 +33,10 @@ from tessera.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Bands and registers per band: two texts at the threshold miss every bucket once in 5,000 pairs.
-BANDS, ROWS = 36, 7
+#: Bands and registers per band: of pairs at the threshold, one in 14,000 meets in no bucket.
+BANDS, ROWS = 24, 5
+#: How many times more centres a group gets in each round.
+MORE_CENTRES = 8
 #: The low bits of a register name its shingle, the bits above hold the arrival time.
 NAME = np.uint64((1 << 24) - 1)
 
@@ -99,6 +105,24 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
+def _single_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.int64) for x in rows.column("shingles")]
+        ids = np.repeat(rows.column("id").to_numpy(), [len(x) for x in sets])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets))], names=["id", "shingle"])
+
+
+def _own_shingles(ids: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per text of ``ids``: own, the number of shingles that none of the others has, and shared, the rest."""
+    texts = sets.join(ids, "id", "left_semi")
+    owners = texts.mapInArrow(_single_shingles, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    own = owners.where("id = last").groupBy("id").agg(F.count("*").alias("own"))
+    size = (F.octet_length("shingles") / 8).cast("long")
+    return texts.select("id", size.alias("size")).join(own, "id", "left").select(
+        "id", F.coalesce("own", F.lit(0)).alias("own"), (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")
+    )
+
+
 def _similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         found = []
@@ -113,48 +137,61 @@ def _similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (center, id) whose shingle sets reach the similarity."""
+    """The pairs (center, id) with the similarity of their shingle sets."""
     centers = sets.select(F.col("id").alias("center"), F.col("shingles").alias("a"))
     members = sets.select("id", F.col("shingles").alias("b"))
     both = pairs.join(members, "id").join(centers, "center").select("center", "id", "a", "b")
-    return both.mapInArrow(_similarity, "center long, id long, similarity double").where(F.col("similarity") >= SIMILARITY)
+    return written(both.mapInArrow(_similarity, "center long, id long, similarity double"), "near-compared")
 
 
-def similar_links(texts: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Links (center, id) that join all similar texts of each bucket.
+def similar_links(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links (center, id) that join all similar texts that share a bucket.
 
-    ``texts`` has (id, text), ``buckets`` has (bucket, id) with at least two ids in each bucket.
+    ``texts`` has (id, text), ``placed`` has (bucket, id).
     """
-    members = written(buckets.withColumn("open", F.lit(True)), "near-buckets")
-    candidates = members.select("id").distinct()
-    sets = written(texts.join(candidates, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "near-shingles")
-    links, centers_wanted = None, 1
-    while True:
-        part = F.pmod(F.xxhash64("id", F.lit(centers_wanted)), F.lit(centers_wanted))
-        centers = written(
-            members.where("open").groupBy("bucket", part.alias("part")).agg(F.min("id").alias("center")).select("bucket", "center"),
-            "near-centers",
-        )
-        # A centre may also meet another centre of its bucket; the smaller id then is the centre.
-        pairs = (
-            members.join(centers, "bucket")
-            .where(F.col("id") != F.col("center"))
-            .select(F.least("id", "center").alias("center"), F.greatest("id", "center").alias("id"))
-            .distinct()
-        )
-        found = written(_compare(pairs, sets), "near-links")
-        links = found if links is None else links.unionByName(found)
-        # Centres have met their whole bucket and leave it; what resembles one of them need not be a centre.
-        linked = found.select("id").unionByName(found.select(F.col("center").alias("id"))).distinct()
-        rest = members.join(centers.withColumnRenamed("center", "id"), ["bucket", "id"], "left_anti").join(
-            linked.withColumn("linked", F.lit(True)), "id", "left"
-        )
-        rest = written(rest.select("bucket", "id", (F.col("open") & F.col("linked").isNull()).alias("open")), "near-buckets")
-        unsettled = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.max("open").alias("open")).where("open AND n > 1")
-        members = written(rest.join(unsettled.select("bucket"), "bucket", "left_semi"), "near-buckets")
-        if members.isEmpty():
-            return links
-        centers_wanted *= 2
+    shared = placed.groupBy("bucket").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center < last")
+    pairs = placed.join(shared.select("bucket", "center"), "bucket").where("id != center").select("center", "id").distinct()
+    pairs = written(pairs, "near-pairs")
+    candidates = pairs.select("id").unionByName(pairs.select(F.col("center").alias("id"))).distinct()
+    sets = written(texts.join(written(candidates, "near-candidates"), "id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "near-shingles")
+
+    first = _compare(pairs, sets)
+    is_link = F.col("similarity") >= SIMILARITY
+    links = first.where(is_link).select("center", "id")
+    # near: the similarity to the group's first centre. Open members are like none of the centres so far.
+    members = written(_unsettled(first.select(F.col("center").alias("group"), "id", F.col("similarity").alias("near"), (~is_link).alias("open"))), "near-members")
+    if members.isEmpty():
+        return links
+    own = _own_shingles(members.select("id").distinct(), sets)
+    can_link = F.col("shared") >= SIMILARITY * (F.col("own") + F.col("shared"))
+    members = written(_unsettled(members.join(own, "id").withColumn("open", F.col("open") & can_link)), "near-members")
+    parts = 1
+    while not members.isEmpty():
+        # The open members with the fewest shingles of their own are the likeliest to resemble others.
+        part = F.pmod(F.xxhash64("id"), F.lit(parts))
+        chosen = members.where("open").groupBy("group", part).agg(F.min(F.struct("own", "id", "near", "shared")).alias("c"))
+        chosen = written(chosen.select("group", F.col("c.id").alias("center"), *[F.col(f"c.{c}").alias(f"center_{c}") for c in ("near", "own", "shared")]), "near-centers")
+        as_near = F.abs(F.col("near") - F.col("center_near")) <= 1 - SIMILARITY + 1e-9
+        union = F.col("own") + F.col("center_own") + F.greatest("shared", "center_shared")
+        as_shared = F.least("shared", "center_shared") >= SIMILARITY * union
+        met = members.join(chosen, "group").where(as_near & as_shared & (F.col("id") != F.col("center")))
+        met = written(met.select("group", "center", "id"), "near-met")
+        compared = _compare(met.select("center", "id").distinct(), sets).where(is_link).select("center", "id")
+        links = links.unionByName(compared)
+        # Centres have met all they can resemble and leave; members like one of them are settled with it.
+        settled = met.join(compared, ["center", "id"]).select("group", "id", F.lit(1).alias("change"))
+        done = chosen.select("group", F.col("center").alias("id"), F.lit(2).alias("change"))
+        changes = settled.unionByName(done).groupBy("group", "id").agg(F.max("change").alias("change"))
+        left = members.join(changes, ["group", "id"], "left").where("change IS NULL OR change = 1")
+        members = written(_unsettled(left.withColumn("open", F.col("open") & F.col("change").isNull()).drop("change")), "near-members")
+        parts *= MORE_CENTRES
+    return links
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The groups of two or more members that still have an open one."""
+    groups = members.groupBy("group").agg(F.max("open").alias("any"), F.count("*").alias("n")).where("any AND n > 1")
+    return members.join(groups.select("group"), "group", "left_semi")
 
 
 def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,9 +207,7 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: s
     # Equal texts share a key: one of them stands for all.
     first = written(signed.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near-texts")
     placed = signed.where("shingles > 0").join(first.select("id"), "id", "left_semi").select("id", F.explode("buckets").alias("bucket"))
-    placed = placed.distinct()
-    shared = placed.groupBy("bucket").count().where("count > 1").select("bucket")
-    links = similar_links(source, placed.join(shared, "bucket", "left_semi"))
+    links = similar_links(source, placed)
     components = connected_components(links, "center", "id").withColumnRenamed("vertex", "id")
     classes = first.join(components, "id", "left").select("key", "copies", F.coalesce("component", "id").alias("class_id"))
     sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
