@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.llm.common import text_of, written
 from tessera.plans.etl import read_or_empty
@@ -47,7 +46,7 @@ RULES = (
 )
 
 FINDING = "array<struct<rule:string,start:int,end:int>>"
-LEDGER = T.StructType.fromDDL(f"blob string, rules array<string>, findings {FINDING}")
+LEDGER = f"blob string, rules array<string>, findings {FINDING}"
 
 
 def _pieces(rule: Rule) -> Column:

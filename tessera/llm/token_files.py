@@ -30,11 +30,11 @@ _WIDE_SPACE = "[" + "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)
 UNCUT = rf"{_WIDE_SPACE}([\t-\r ]|{_WIDE_SPACE})|[\t-\r ]{_WIDE_SPACE}"
 
 
-def cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+def cut(texts: pa.StringArray, special: tuple[str, ...] = ()) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts where byte-level BPE never merges; returns all pieces and their number per text.
 
     A word takes the one space before it. Of a run of white space before a word, the last character
-    stands apart.
+    stands apart. Texts that hold one of the tokenizer's ``special`` strings are not cut either.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
@@ -46,7 +46,10 @@ def cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     before_word = white[:-1] & ~white[1:]
     before_word[edges[(edges > 0) & (edges < len(data))] - 1] = False
     start[:-2] |= before_word
-    for i in np.flatnonzero(pc.match_substring_regex(texts, UNCUT).to_numpy(zero_copy_only=False)):
+    uncut = pc.match_substring_regex(texts, UNCUT).to_numpy(zero_copy_only=False)
+    for string in special:
+        uncut = uncut | pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
+    for i in np.flatnonzero(uncut):
         start[edges[i] : edges[i + 1]] = False
     start[edges] = True
     at = np.flatnonzero(start).astype(np.int32)
@@ -70,6 +73,7 @@ class PieceEncoder:
 
     def __init__(self, spec: str) -> None:
         self.tokenizer = _tokenizer(spec)
+        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.forget()
 
     def forget(self) -> None:
@@ -81,7 +85,7 @@ class PieceEncoder:
         """All ids in one array, each text followed by ``end_id``, and the number of ids of each text."""
         if len(self.index) > CACHED_PIECES:
             self.forget()
-        pieces, counts = cut(texts)
+        pieces, counts = cut(texts, self.special)
         pieces = pieces.dictionary_encode()
         distinct = strings(pieces.dictionary)
         new = [p for p in distinct if p not in self.index]
