@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.config import ensure_checkpoint_dir
 
 #: Bytes of text that a task works on at once; a longer text is worked on alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def text_of(name: str = "text") -> Column:
@@ -49,6 +49,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # workers are kept for later tasks
 
 
 def strings(column: pa.StringArray) -> list[str]:

@@ -11,7 +11,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Bytes that are hashed at once; a longer word counts as several.
-WINDOW = 1 << 21
+WINDOW = 1 << 19
 #: Which bytes of UTF-8 are part of words.
 PRINTED = np.arange(256) > 32
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
