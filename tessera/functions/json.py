@@ -14,41 +14,36 @@ NUMBER_TYPE_REGEX = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
 
 def with_parsed_json(df: DataFrame, text: str, out: str) -> DataFrame:
-    """``df`` with ``out``: the column ``text`` parsed by :func:`parse_json_value`, once per row.
+    """``df`` with ``out``: the column ``text`` parsed as one JSON value, NULL when it is anything else.
 
-    The parse goes through a one-element ``explode``: the optimizer cannot push later filters on
-    the parsed value below that ``Generate`` node, so it never inlines (and repeats) the parse
-    inside them.
+    A parser stops after the first value, so the text is parsed as the first element of an array whose
+    second element is the text's own hash: whatever follows the value, or closes the array early, then
+    shows. The parse goes through a one-element ``explode``: the optimizer cannot push later filters on
+    the parsed value below that ``Generate`` node, so it never inlines (and repeats) the parse in them.
     """
-    parsed = df.select("*", F.explode(F.array(F.try_parse_json(F.col(text)))).alias("_parsed"))
-    return parsed.select(*df.columns, checked_json(F.col(text), F.col("_parsed")).alias(out))
+    seal = F.md5(F.col(text))
+    sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"'), seal, F.lit('"]')))
+    parsed = df.select("*", F.explode(F.array(F.try_variant_get(sealed, "$", "array<variant>"))).alias("_parsed"))
+    whole = (F.size("_parsed") == 2) & (F.try_variant_get(F.get("_parsed", F.lit(1)), "$", "string") == seal)
+    return parsed.select(*df.columns, F.when(whole, F.get("_parsed", F.lit(0))).alias(out))
 
 
-def parse_json_value(text: Column) -> Column:
-    """The text parsed as one JSON value, or NULL when it is empty, malformed or followed by more text."""
-    return checked_json(text, F.try_parse_json(text))
+def with_json_items(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` with ``out``: the elements of the JSON array in ``text``, each as its own JSON text.
 
-
-def checked_json(text: Column, v: Column) -> Column:
-    """``v`` (the parse of ``text``) when the value spans the whole text, else NULL.
-
-    The parser stops after the first value, so the last non-blank character must close that value.
+    NULL when the text is not one JSON array. The elements are never held as one parsed value, so the
+    text may be far larger than a variant can be.
     """
-    body = F.regexp_replace(text, r"^\s+|\s+$", "")
-    first = F.substring(body, 1, 1)
-    last = F.substring(body, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(body) > 1))
-        .otherwise(F.lit(True))
-    )
-    return F.when(v.isNotNull() & closes, v)
-
-
-def is_object(v: Column) -> Column:
-    """True for a JSON object. Looks only at the type of the value's root, never its members."""
-    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+    body, seal = F.rtrim(F.col(text), F.lit(" \t\r\n")), F.md5(F.col(text))
+    # The text's own hash becomes the array's last element; it is missing when the array ends earlier.
+    sealed = F.concat(F.substr(body, F.lit(1), F.length(body) - 1), F.lit(',"'), seal, F.lit('"]'))
+    is_array = F.startswith(F.ltrim(body, F.lit(" \t\r\n")), F.lit("[")) & F.endswith(body, F.lit("]"))
+    is_empty = (F.length(body) < 1000) & body.rlike(r"^\s*\[\s*\]\z")
+    items = F.when(is_empty, F.array(seal)).when(is_array, F.from_json(sealed, "array<string>"))
+    split = df.select("*", F.explode(F.array(F.struct(items.alias("items"), seal.alias("seal")))).alias("_split"))
+    count = F.size("_split.items") - 1
+    whole = F.get("_split.items", count) == F.col("_split.seal")
+    return split.select(*df.columns, F.when(whole, F.slice("_split.items", 1, count)).alias(out))
 
 
 def field(v: Column, name: str, type_: str = "variant") -> Column:

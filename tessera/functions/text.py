@@ -19,7 +19,7 @@ def split_lines(body: Column) -> Column:
     Empty and NULL bodies have no lines (an empty array and NULL respectively).
     """
     parts = F.split(body, LINE_BREAK, -1)
-    trailing = body.rlike("(\r\n|\r|\n)$")
+    trailing = body.rlike(r"(\r\n|\r|\n)\z")
     n = F.size(parts) - F.when(trailing, 1).otherwise(0)
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.slice(parts, 1, n))
 

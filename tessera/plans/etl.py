@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.reports import clean_position, date_bucket, hour_bucket
-from tessera.sources.feed import parse_feed_lines
+from tessera.sources.feed import distinct_lines, parse_feed_lines
 from tessera.sources.sinks import replace_partitions
 from tessera.sources.tables import POSITION_REPORTS, REPORT_COLUMNS
 
@@ -80,7 +80,7 @@ def load_feed_lines(lines: DataFrame, table_dir: str) -> DataFrame:
     loaded = read_or_empty(spark, manifest_path, MANIFEST).select("source_file")
     pending = lines.join(loaded, "source_file", "left_anti")
     # Parsed once and kept (memory, spilling to disk) for the three writes below.
-    parsed = parse_feed_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed_lines(distinct_lines(pending)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data = parsed.where(F.col("kind") == "data").select(*REPORT_COLUMNS)
         replace_partitions(with_buckets(data).select(*CLEAN_COLUMNS), reports_path, ["source_file"])

@@ -403,10 +403,11 @@ def vehicle_daily_distance(reports: DataFrame) -> DataFrame:
 def route_headway_summary(reports: DataFrame) -> DataFrame:
     """Per route, stop and hour: arrivals and the minutes between consecutive arrivals at the stop.
 
-    A visit is one vehicle on one trip heading for one stop; it arrives with its report closest
+    A visit is one vehicle on one trip heading for one stop on one day; it arrives with its report closest
     to the stop (smallest distance to it, then earliest time, file and line). Arrivals at a
     (route, stop) are taken in time order (then vehicle, trip); each arrival after the first has a
-    headway, the minutes since the previous one, counted in the hour of the later arrival. Uses
+    headway, the minutes since the previous one, counted in the hour of the later arrival. An hour with
+    only a first arrival has no headway. Uses
     de-duplicated clean reports with a time, route, trip, stop and stop distance.
     """
     rows = dedup_reports(timed_clean(reports)).where(
@@ -419,7 +420,7 @@ def route_headway_summary(reports: DataFrame) -> DataFrame:
     closest = F.min(
         F.struct("next_scheduled_stop_distance", "time_received", "source_file", "line_no", "inferred_route_id")
     )
-    visits = rows.groupBy("vehicle_id", "inferred_trip_id", "next_scheduled_stop_id").agg(closest.alias("_v"))
+    visits = rows.groupBy("vehicle_id", "inferred_trip_id", "next_scheduled_stop_id", date_bucket().alias("_day")).agg(closest.alias("_v"))
     arrivals = visits.select(
         F.concat_ws("\u0000", F.col("_v.inferred_route_id"), "next_scheduled_stop_id").alias("_stop_key"),
         F.col("_v.inferred_route_id").alias("route_id"),
@@ -437,8 +438,10 @@ def route_headway_summary(reports: DataFrame) -> DataFrame:
         hour_bucket("arrival").alias("hour"),
         (micros_between("prev_arrival", "arrival").cast("double") / F.lit(6e7)).alias("minutes"),
     )
-    return headways.groupBy("route_id", "stop_id", "hour").agg(
-        F.count(F.lit(1)).alias("arrivals"),
+    # Arrivals and headways meet as rows of one aggregation; a headway row is not another arrival.
+    counted = arrivals.select("route_id", "stop_id", hour_bucket("arrival").alias("hour"), F.lit(None).cast("double").alias("minutes"), F.lit(1).alias("_n"))
+    return counted.unionByName(headways.withColumn("_n", F.lit(0))).groupBy("route_id", "stop_id", "hour").agg(
+        F.sum("_n").alias("arrivals"),
         F.round(F.avg("minutes"), 6).alias("mean_headway_minutes"),
         F.max("minutes").alias("max_headway_minutes"),
     )

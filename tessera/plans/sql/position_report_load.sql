@@ -1,5 +1,5 @@
 WITH l AS (
-  SELECT source_file, line_no, line, regexp_replace(line, '\r$', '') AS t FROM report_lines
+  SELECT source_file, line_no, line, regexp_replace(line, '\r$', '') AS t FROM (SELECT DISTINCT source_file, line_no, line FROM report_lines)
 ),
 f AS (
   SELECT source_file, line_no, line, string_split(t, chr(9)) AS p

@@ -7,7 +7,7 @@ r AS (
 v AS (
   SELECT vehicle_id, inferred_trip_id AS trip_id, next_scheduled_stop_id AS stop_id, inferred_route_id AS route_id, time_received AS arrival
   FROM r
-  QUALIFY row_number() OVER (PARTITION BY vehicle_id, inferred_trip_id, next_scheduled_stop_id
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, inferred_trip_id, next_scheduled_stop_id, CAST(time_received AS DATE)
                              ORDER BY next_scheduled_stop_distance, time_received, source_file, line_no) = 1),
 h AS (
   SELECT route_id, stop_id, arrival,
@@ -16,4 +16,4 @@ h AS (
 SELECT route_id, stop_id, strftime(arrival, '%Y-%m-%d %H:00:00') AS hour, count(*) AS arrivals,
        round(avg((epoch_us(arrival) - epoch_us(prev_arrival)) / 60000000.0), 6) AS mean_headway_minutes,
        max((epoch_us(arrival) - epoch_us(prev_arrival)) / 60000000.0) AS max_headway_minutes
-FROM h WHERE prev_arrival IS NOT NULL GROUP BY 1, 2, 3
+FROM h GROUP BY 1, 2, 3

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.json import field, is_integer, is_number, with_parsed_json
+from tessera.functions.json import field, is_integer, is_number, with_json_items, with_parsed_json
 from tessera.plans.similarity import pairs_per_upload
 from tessera.sources.sinks import EMPTY_DOCUMENT, json_cells, pack_document, replace_partitions
 
@@ -49,26 +49,26 @@ def upload_records(files: DataFrame) -> DataFrame:
     lines = files.where(F.col("encoding") == "lines").select(
         "upload_id", F.posexplode(F.split("body", "\n", -1)).alias("rec_no", "_text")
     )
-    lines = lines.select("upload_id", "rec_no", F.regexp_replace("_text", "\r$", "").alias("_text")).where(
+    lines = lines.select("upload_id", "rec_no", F.regexp_replace("_text", r"\r\z", "").alias("_text")).where(
         ~F.col("_text").rlike(r"^\s*$")
     )
     from_lines = with_parsed_json(lines, "_text", "record").select("upload_id", "rec_no", "record").withColumn(
         "reason", F.when(F.col("record").isNull(), F.lit("bad_json"))
     )
 
-    bodies = with_parsed_json(files.where(F.col("encoding").isin("array", "multiline")).select("upload_id", "body"), "body", "_doc")
-    arrays = bodies.select("upload_id", F.try_variant_get(F.col("_doc"), "$", "array<variant>").alias("_items"))
-    bad_bodies = arrays.where(F.col("_items").isNull()).select(
-        "upload_id", F.lit(-1).alias("rec_no"), F.lit(None).cast("variant").alias("record"), F.lit("bad_body").alias("reason")
-    )
-    from_arrays = arrays.where(F.col("_items").isNotNull()).select(
-        "upload_id", F.posexplode("_items").alias("rec_no", "record")
-    ).withColumn("reason", F.lit(None).cast("string"))
+    # An array body is cut into its records first, so its size has no limit but a string's.
+    bodies = with_json_items(files.where(F.col("encoding").isin("array", "multiline")).select("upload_id", "body"), "body", "_items")
+    entry = lambda no, text, reason: F.struct(no.cast("int").alias("rec_no"), text.cast("string").alias("_text"), reason.cast("string").alias("reason"))
+    entries = F.transform("_items", lambda text, no: entry(no, F.coalesce(text, F.lit("null")), F.lit(None)))
+    bad_body = F.array(entry(F.lit(-1), F.lit(None), F.lit("bad_body")))
+    array_records = bodies.select("upload_id", F.explode(F.coalesce(entries, bad_body)).alias("_r")).select("upload_id", "_r.*")
+    parsed = F.coalesce(F.try_parse_json("_text"), F.col("_text").cast("variant"))
+    from_arrays = array_records.select("upload_id", "rec_no", F.explode(F.array(parsed)).alias("record"), "reason")
 
     unknown = files.where(~F.col("encoding").isin("lines", "array", "multiline")).select(
         "upload_id", F.lit(-1).alias("rec_no"), F.lit(None).cast("variant").alias("record"), F.lit("unknown_encoding").alias("reason")
     )
-    everything = from_lines.unionByName(bad_bodies).unionByName(from_arrays).unionByName(unknown)
+    everything = from_lines.unionByName(from_arrays).unionByName(unknown)
 
     rec = F.col("record")
     emb = field(rec, "embedding", "array<variant>")
@@ -108,8 +108,8 @@ def upload_similar_pairs(files: DataFrame, threshold: float = 0.5, k: int = 100)
 def serve_uploads(files: DataFrame, out_dir: str, threshold: float = 0.5, k: int = 100) -> DataFrame:
     """Score every upload, write one result document per upload and quarantine bad records.
 
-    Documents and pairs are partitioned by upload, so rerunning an upload replaces its document.
-    Returns the stored pairs.
+    Documents, pairs and rejects are partitioned by upload. An upload without pairs or rejects stores an
+    empty row, so that a rerun replaces whatever it had before. Returns the stored pairs.
     """
     from pyspark import StorageLevel
 
@@ -119,12 +119,13 @@ def serve_uploads(files: DataFrame, out_dir: str, threshold: float = 0.5, k: int
     records = upload_records(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pairs = pairs_per_upload(decoded_vectors(files, records), threshold, k)
-        replace_partitions(pairs, pairs_path, ["upload_id"])
-        replace_partitions(rejected_records(files, records), os.path.join(out_dir, "quarantine"), ["upload_id"])
+        uploads = files.select("upload_id").distinct()
+        replace_partitions(uploads.join(pairs, "upload_id", "left"), pairs_path, ["upload_id"])
+        rejects = uploads.join(rejected_records(files, records), "upload_id", "left")
+        replace_partitions(rejects, os.path.join(out_dir, "quarantine"), ["upload_id"])
     finally:
         records.unpersist()
-    uploads = files.select("upload_id")
-    stored = spark.read.schema(STORED_PAIRS).parquet(pairs_path).join(uploads, "upload_id", "left_semi")
+    stored = spark.read.schema(STORED_PAIRS).parquet(pairs_path).where("pos IS NOT NULL").join(uploads, "upload_id", "left_semi")
     docs = pack_document(stored, ["upload_id"], json_cells("id", "id2", "score"))
     documents = uploads.join(docs, "upload_id", "left").select(
         "upload_id", F.coalesce("document", F.lit(EMPTY_DOCUMENT)).alias("document")

@@ -26,9 +26,9 @@ FEED_COLUMNS = [f.name for f in POSITION_REPORT_FIELDS.fields]
 HEADER_LINE = "\t".join(FEED_COLUMNS)
 NULL_TOKEN = "null"
 
-TIME_REGEX = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-DECIMAL_REGEX = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-INTEGER_REGEX = r"^[+-]?\d+$"
+TIME_REGEX = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+DECIMAL_REGEX = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+INTEGER_REGEX = r"^[+-]?\d+\z"
 DOUBLE_FIELDS = ["latitude", "longitude", "distance_along_trip", "next_scheduled_stop_distance"]
 
 
@@ -72,7 +72,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     ``reject``), ``reason`` (for rejects: ``field_count``, ``bad_time`` or ``bad_number``) and the
     eleven typed report columns (NULL unless ``kind`` is ``data``).
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     staged = lines.select("source_file", "line_no", "line", text.alias("_text"))
     fields = F.split(F.col("_text"), "\t", -1)
     staged = staged.select("*", fields.alias("_f"), F.size(fields).alias("_nf"))
@@ -120,6 +120,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     ))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each physical line once: rows with the same file and line number are copies."""
+    return lines.dropDuplicates(["source_file", "line_no"])
+
+
 def parsed_reports(lines: DataFrame) -> DataFrame:
     """The data lines of a feed as typed reports, rejected and skipped lines left out."""
     parsed = parse_feed_lines(lines).where(F.col("kind") == "data")
@@ -128,5 +133,5 @@ def parsed_reports(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The quarantine: every line that is neither data nor header/blank, with its reason."""
-    parsed = parse_feed_lines(lines).where(F.col("kind") == "reject")
+    parsed = parse_feed_lines(distinct_lines(lines)).where(F.col("kind") == "reject")
     return parsed.select("source_file", "line_no", "line", "reason")
