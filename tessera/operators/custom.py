@@ -2,22 +2,23 @@
 
 An :class:`AggregateSpec` names a zero state, a ``partial`` function that folds one key's values of
 one partition into a state, and a ``merge`` function that combines states. Phase one runs in
-``mapInPandas`` and emits at most one state per key per partition, so even a key holding a third
-of all rows reaches phase two as a handful of states; phase two is ``groupBy(key).applyInPandas``.
+``mapInArrow`` and emits at most one state per key per partition, so even a key holding a third
+of all rows reaches phase two as a handful of states; phase two is ``groupBy(key).applyInArrow``.
 The merge must be associative and commutative with the zero as identity, so the result does not
 depend on how rows are split.
 
-NULL inputs are passed to ``partial`` as a mask, because Arrow turns both NULL and NaN into NaN
-in a float column.
+Whole numbers reach ``partial`` as 64-bit integers and other numbers as doubles, with a mask of the
+NULL ones. States are doubles, or 64-bit integers where ``state_type`` is ``LongType``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,7 @@ def sum_count_spec() -> AggregateSpec:
 
     def partial(values, is_null):
         kept = values[~is_null]
-        return (float(np.sum(kept)) if len(kept) else 0.0, float(len(kept)))
+        return (float(np.sum(kept, dtype=np.float64)), float(len(kept)))
 
     def merge(states):
         return (float(np.sum(states[:, 0])), float(np.sum(states[:, 1])))
@@ -44,60 +45,55 @@ def sum_count_spec() -> AggregateSpec:
     return AggregateSpec(zero=(0.0, 0.0), partial=partial, merge=merge)
 
 
-def fold_spec(zero: float, op: Callable[[np.ndarray], float]) -> AggregateSpec:
-    """A fold with one operator for both phases; ``op`` reduces a 1-D array and must be associative."""
+def fold_spec(zero: float, op: Callable[[np.ndarray], float], state_type: T.DataType = T.DoubleType()) -> AggregateSpec:
+    """A fold with one operator for both phases; ``op`` reduces a 1-D array and must be associative.
+
+    With ``LongType`` states and a whole-number zero, whole numbers stay exact.
+    """
+    start = np.asarray([zero], dtype=_state_dtype(state_type))
 
     def partial(values, is_null):
-        kept = values[~is_null]
-        return (op(np.concatenate([[zero], kept])),)
+        return (op(np.concatenate([start, values[~is_null].astype(start.dtype)])),)
 
     def merge(states):
-        return (op(np.concatenate([[zero], states[:, 0]])),)
+        return (op(np.concatenate([start, states[:, 0]])),)
+
+    return AggregateSpec(zero=(zero,), partial=partial, merge=merge, state_type=state_type)
 
-    return AggregateSpec(zero=(zero,), partial=partial, merge=merge)
+
+def _state_dtype(state_type: T.DataType) -> type:
+    return np.int64 if isinstance(state_type, T.LongType) else np.float64
 
 
 def aggregate_by_key(df: DataFrame, key: str, value: str, spec: AggregateSpec) -> DataFrame:
     """Run ``spec`` per value of ``key``; returns ``key`` and ``state_0 .. state_{s-1}``."""
-    width = len(spec.zero)
-    key_type = df.schema[key].dataType
-    state_fields = [T.StructField(f"state_{i}", spec.state_type) for i in range(width)]
-    schema = T.StructType([T.StructField(key, key_type), *state_fields])
-    staged = df.select(key, F.col(value).cast("double").alias("_v"), F.col(value).isNull().alias("_null"))
-
-    def partial_states(batches):
+    names = [f"state_{i}" for i in range(len(spec.zero))]
+    dtype = _state_dtype(spec.state_type)
+    schema = T.StructType([T.StructField(key, df.schema[key].dataType), *[T.StructField(n, spec.state_type) for n in names]])
+    whole = isinstance(df.schema[value].dataType, T.IntegralType)
+    number = F.col(value).cast("long" if whole else "double")
+    staged = df.select(key, F.coalesce(number, F.lit(0)).alias("_v"), F.col(value).isNull().alias("_null"))
+
+    def partial_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
-        for pdf in batches:
-            for k, grp in pdf.groupby(key, dropna=False, sort=False):
-                state = spec.partial(grp["_v"].to_numpy(dtype=np.float64), grp["_null"].to_numpy(dtype=bool))
-                acc.setdefault(_key_value(k), []).append(state)
-        rows = [(k, *spec.merge(np.asarray(states, dtype=np.float64))) for k, states in acc.items()]
-        yield pd.DataFrame(rows, columns=[key, *[f.name for f in state_fields]])
-
-    def final_state(pdf: pd.DataFrame) -> pd.DataFrame:
-        states = pdf[[f.name for f in state_fields]].to_numpy(dtype=np.float64)
-        merged = spec.merge(np.vstack([np.asarray([spec.zero], dtype=np.float64), states]))
-        # Arrow reads a pandas NaN as NULL, so final states leave Python as exact text.
-        return pd.DataFrame([(pdf[key].iat[0], *[_as_text(m) for m in merged])], columns=[key, *[f.name for f in state_fields]])
-
-    text_schema = T.StructType([T.StructField(key, key_type), *[T.StructField(f.name, T.StringType()) for f in state_fields]])
-    partials = staged.mapInPandas(partial_states, schema)
-    finals = partials.groupBy(key).applyInPandas(final_state, text_schema)
-    return finals.select(key, *[F.col(f.name).cast(spec.state_type).alias(f.name) for f in state_fields])
-
-
-def _as_text(value) -> str:
-    """A double as text that Spark casts back to the same value, NaN and infinities included."""
-    v = float(value)
-    if np.isnan(v):
-        return "NaN"
-    if np.isinf(v):
-        return "Infinity" if v > 0 else "-Infinity"
-    return repr(v)
-
-
-def _key_value(k):
-    value = k[0] if isinstance(k, tuple) else k
-    if value is None or (isinstance(value, float) and np.isnan(value)):
-        return None
-    return value
+        key_type = None
+        for batch in batches:
+            key_type = batch.schema.field(0).type
+            keys = batch.column(0).dictionary_encode(null_encoding="encode")
+            codes = keys.indices.to_numpy()
+            order = np.argsort(codes, kind="stable")
+            values = batch.column(1).to_numpy()[order]
+            is_null = batch.column(2).to_numpy(zero_copy_only=False)[order]
+            ends = np.cumsum(np.bincount(codes, minlength=len(keys.dictionary)))
+            for k, start, end in zip(keys.dictionary.to_pylist(), [0, *ends[:-1]], ends):
+                acc.setdefault(k, []).append(spec.partial(values[start:end], is_null[start:end]))
+        if acc:
+            states = np.asarray([spec.merge(np.asarray(found, dtype=dtype)) for found in acc.values()], dtype=dtype)
+            yield pa.RecordBatch.from_arrays([pa.array(list(acc), key_type), *[pa.array(c) for c in states.T]], names=[key, *names])
+
+    def final_state(table: pa.Table) -> pa.Table:
+        states = np.column_stack([table.column(n).to_numpy() for n in names])
+        merged = np.asarray(spec.merge(np.vstack([np.asarray([spec.zero], dtype=dtype), states])), dtype=dtype)
+        return pa.table([table.column(key).slice(0, 1), *[pa.array([m]) for m in merged]], names=[key, *names])
+
+    return staged.mapInArrow(partial_states, schema).groupBy(key).applyInArrow(final_state, schema)

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import types as T
 
 from tessera.operators.custom import aggregate_by_key, fold_spec, sum_count_spec
 from tessera.operators.stats import summary_statistics, xor_checksum
@@ -42,6 +43,14 @@ def test_fold_with_product(spark):
     assert got.state_0 == 24.0
 
 
+def test_whole_numbers_stay_exact_in_folds(spark):
+    large = 2**53 + 1  # the first whole number that a double can't hold
+    df = spark.createDataFrame([(large, large), (large, None), (None, 7), (large - 1, 3)], "k bigint, v bigint").repartition(3)
+    largest = fold_spec(-(2**63), lambda a: int(a.max()), T.LongType())
+    got = {r.k: r.state_0 for r in aggregate_by_key(df, "k", "v", largest).collect()}
+    assert got == {large: large, None: 7, large - 1: 3}
+
+
 def test_xor_cancels_repeats(spark):
     df = spark.createDataFrame([(1, 5), (1, 5), (1, 3), (2, None)], "u bigint, v bigint")
     got = {r.u: (r.checksum, r.rows) for r in xor_checksum(df, "v", ["u"]).collect()}
