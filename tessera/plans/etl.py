@@ -129,23 +129,33 @@ POSITIONS = T.StructType([POSITION_REPORTS[c] for c in POSITION_COLUMNS])
 COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("source_file", T.StringType())])
 
 
-def latest_per_vehicle(rows: DataFrame) -> DataFrame:
-    """The row with the latest time per vehicle; ties to the larger file name, then line number."""
+def latest_per_vehicle(rows: DataFrame, *within: str) -> DataFrame:
+    """The row with the latest time per vehicle; ties to the larger file name, then line number.
+
+    With ``within``, one row per vehicle and value of those columns.
+    """
     best = F.max(F.struct("time_received", "source_file", "line_no", "latitude", "longitude", "inferred_route_id"))
-    return rows.groupBy("vehicle_id").agg(best.alias("_b")).select(
+    return rows.groupBy("vehicle_id", *within).agg(best.alias("_b")).select(
         "vehicle_id", *[F.col("_b")[c].alias(c) for c in POSITION_COLUMNS[1:]]
     )
 
 
+def _placed(reports: DataFrame) -> DataFrame:
+    """The reports that can be a current position."""
+    return reports.where(clean_position() & F.col("time_received").isNotNull())
+
+
 def merge_positions(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch into the position table: a row replaces the stored one unless that is later."""
-    candidates = latest_per_vehicle(batch.where(clean_position() & F.col("time_received").isNotNull()))
+    candidates = latest_per_vehicle(_placed(batch))
     return latest_per_vehicle(current.select(*POSITION_COLUMNS).unionByName(candidates.select(*POSITION_COLUMNS)))
 
 
 def upsert_positions_by_file(reports: DataFrame, table_dir: str) -> DataFrame:
     """Merge the reports into the position table one feed file at a time, in file-name order.
 
+    One pass over the reports stores each new file's latest row per vehicle under that file's name,
+    so a merge reads one small folder and not the reports.
     Each merge writes a new version of the table and then appends ``(version, source_file)`` to a
     commit log. A restart reads the log, takes the last committed version and resumes at the first
     file not yet merged; merging a file again changes nothing, because the merge keeps the latest
@@ -164,12 +174,15 @@ def upsert_positions_by_file(reports: DataFrame, table_dir: str) -> DataFrame:
         if version >= 0
         else spark.createDataFrame([], POSITIONS)
     )
-    for name in names:
-        if name in done:
-            continue
+    pending = [name for name in names if name not in done]
+    if pending:
+        latest = latest_per_vehicle(_placed(reports.join(commits, "source_file", "left_anti")), "source_file")
+        latest_path = os.path.join(table_dir, "latest_by_file", f"after={version:012d}")
+        latest.hint("rebalance", "source_file").write.mode("overwrite").partitionBy("source_file").parquet(latest_path)
+    for name in pending:
         version += 1
         target = os.path.join(versions, f"v={version:012d}")
-        merged = merge_positions(current, reports.where(F.col("source_file") == name))
+        merged = merge_positions(current, read_or_empty(spark, latest_path, POSITIONS).where(F.col("source_file") == name))
         merged.write.mode("overwrite").parquet(target)
         spark.createDataFrame([(version, name)], COMMITS).write.mode("append").parquet(log_path)
         current = spark.read.schema(POSITIONS).parquet(target)

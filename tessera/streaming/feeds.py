@@ -234,7 +234,7 @@ def hourly_counts_with_watermark(
     def commit(batch: DataFrame, batch_id: int) -> None:
         previous = (
             spark.read.schema(_HOURLY).parquet(path(batch_id - 1))
-            if batch_id > 0 and etl.path_exists(spark, path(batch_id - 1))
+            if batch_id > 0
             else spark.createDataFrame([], _HOURLY)
         )
         keys = ["route_id", "report_hour"]
@@ -257,7 +257,7 @@ def last_position_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
     """Upsert each batch's latest clean report per vehicle into a table keyed by vehicle.
 
     Batch n reads version n - 1 of the table and writes version n, so a replayed batch rewrites
-    the same version from the same inputs.
+    the same version from the same inputs. A missing version n - 1 fails the batch.
     """
     versions = os.path.join(out_dir, "versions")
 
@@ -267,7 +267,7 @@ def last_position_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
     def commit(batch: DataFrame, batch_id: int) -> None:
         previous = (
             spark.read.schema(etl.POSITIONS).parquet(path(batch_id - 1))
-            if batch_id > 0 and etl.path_exists(spark, path(batch_id - 1))
+            if batch_id > 0
             else spark.createDataFrame([], etl.POSITIONS)
         )
         etl.merge_positions(previous, batch).write.mode("overwrite").parquet(path(batch_id))
