@@ -9,12 +9,15 @@ reading them in name order gives one long stream of ids; any block can be decode
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from tessera.llm.common import slices, strings, text_of, written
 END_ID = 0
 #: Pieces of text that a worker remembers the ids of.
 CACHED_PIECES = 500_000
+_ASCII_WORD = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_ASCII_MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 #: White space beyond ASCII, as a class for a regular expression.
 _WIDE_SPACE = "[" + "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])) + "]"
 #: Texts in which such a character touches other white space are not cut.
@@ -34,7 +39,7 @@ def cut(texts: pa.StringArray, special: tuple[str, ...] = ()) -> tuple[pa.String
     """Cut texts where byte-level BPE never merges; returns all pieces and their number per text.
 
     A word takes the one space before it. Of a run of white space before a word, the last character
-    stands apart. Texts that hold one of the tokenizer's ``special`` strings are not cut either.
+    stands apart. Punctuation after an ASCII letter or digit starts a piece. Texts that hold one of the tokenizer's ``special`` strings are not cut either.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
@@ -46,6 +51,7 @@ def cut(texts: pa.StringArray, special: tuple[str, ...] = ()) -> tuple[pa.String
     before_word = white[:-1] & ~white[1:]
     before_word[edges[(edges > 0) & (edges < len(data))] - 1] = False
     start[:-2] |= before_word
+    start[1:-1] |= _ASCII_WORD[data[:-1]] & _ASCII_MARK[data[1:]]
     uncut = pc.match_substring_regex(texts, UNCUT).to_numpy(zero_copy_only=False)
     for string in special:
         uncut = uncut | pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
@@ -57,13 +63,6 @@ def cut(texts: pa.StringArray, special: tuple[str, ...] = ()) -> tuple[pa.String
     return pieces, np.diff(np.searchsorted(at, edges))
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(spec: str):
-    import tokenizers
-
-    return tokenizers.Tokenizer.from_str(spec)
-
-
 class PieceEncoder:
     """Encodes texts piece by piece, asking the tokenizer once for each distinct piece.
 
@@ -72,12 +71,12 @@ class PieceEncoder:
     """
 
     def __init__(self, spec: str) -> None:
-        self.tokenizer = _tokenizer(spec)
+        self.tokenizer = tokenizers.Tokenizer.from_str(spec)
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.forget()
 
     def forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index: dict[str, int] = defaultdict(count().__next__)  # numbers pieces as they are first met
         self.ids = np.zeros(0, np.uint32)
         self.stops = np.zeros(1, np.int64)
 
@@ -88,13 +87,15 @@ class PieceEncoder:
         pieces, counts = cut(texts, self.special)
         pieces = pieces.dictionary_encode()
         distinct = strings(pieces.dictionary)
-        new = [p for p in distinct if p not in self.index]
-        if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.uint32)])
-            self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum([len(x) for x in ids])])
+        before = len(self.index)
         known = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
+        new = [distinct[i] for i in np.flatnonzero(known >= before)]
+        if new:
+            # One call for all of them stays on the task's own core; a batch would start a thread pool.
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
+            self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
+            self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
         flat = known[pieces.indices.to_numpy()]
         size = self.stops[flat + 1] - self.stops[flat]
         total = np.concatenate(([0], np.cumsum(size)))
@@ -103,6 +104,12 @@ class PieceEncoder:
         return np.insert(self.ids[gather], np.cumsum(lengths), end_id), lengths + 1
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(spec: str) -> PieceEncoder:
+    """The worker's encoder, which keeps the pieces it knows for the worker's later tasks."""
+    return PieceEncoder(spec)
+
+
 def write_token_files(
     documents: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID
 ) -> None:
@@ -113,7 +120,7 @@ def write_token_files(
     """
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = piece_encoder(tokenizer)
         for rows in slices(batches):
             ids, lengths = encoder.encode(rows.column("text"), end_id)
             words, offsets = simple8b.encode(ids, lengths)
