@@ -73,8 +73,9 @@ class ToxicityModel:
 
     def surprise(self, size: int, score: float) -> float:
         """-log of the chance that a clean text of ``size`` words has a segment of at least ``score``."""
-        expected = self.scale * max(size, 1) * np.exp(-self.decay * score)
-        return float(-np.log(-np.expm1(-expected))) if expected > 1e-12 else float(-np.log(expected))
+        # In logarithms, since the expected number of such segments can be too small for a float.
+        expected = np.log(self.scale * max(size, 1)) - self.decay * score
+        return float(-np.log(-np.expm1(-np.exp(expected)))) if expected > -27 else float(-expected)
 
     def evidence(self, size: int, segments: list[tuple[int, int, float]]) -> float:
         """The surprises of the best segment and, where significant, of all others."""
