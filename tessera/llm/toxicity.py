@@ -28,6 +28,8 @@ SAMPLE = 20_000
 #: Words kept in the model: the most frequent ones found in at least ``MIN_DOCUMENTS`` of the sample.
 VOCABULARY, MIN_DOCUMENTS = 100_000, 3
 PRIOR = 20.0
+#: A word counts as found in at least so many clean documents: the sample can't show that it never is.
+LEAST_CLEAN = 1.0
 #: Bounds of a word's score; unknown words get the lower one.
 LOWEST, HIGHEST = -1.0, 8.0
 #: Passages at least this unlikely in a clean text of the same length are reported.
@@ -123,7 +125,7 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
     table = counts.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(VOCABULARY).toPandas()
 
     share = (table["toxic"] + table["clean"]).to_numpy() / sum(totals.values())
-    a, b = table["toxic"].to_numpy() + PRIOR * share, table["clean"].to_numpy() + PRIOR * share
+    a, b = table["toxic"].to_numpy() + PRIOR * share, np.maximum(table["clean"].to_numpy() + PRIOR * share, LEAST_CLEAN)
     odds = np.log(a / (totals[1] + PRIOR - a + 0.5)) - np.log(b / (totals[0] + PRIOR - b + 0.5))
     scores = np.clip(odds - 2 * np.sqrt(1 / a + 1 / b), LOWEST, HIGHEST)
     hashes = table["word"].to_numpy().astype(np.int64).view(np.uint64)
