@@ -1,11 +1,12 @@
 """Near-duplicate groups by ProbMinHash, banding and exact verification.
 
-Each text is a set of shingles of five words, whose weights grow with the logarithm of how often they
-occur, so that a repeated line does not outweigh the rest. ProbMinHash lets every shingle arrive as a
+Each text is a set of shingles of five words. ProbMinHash lets every shingle arrive as a
 Poisson process whose rate is its weight; each arrival falls on one of the signature's registers, and
 the earliest shingle on a register is its value. Shingles whose next arrival comes after every
 register's current value are done, so long texts end early. Two signatures agree on a register with a
-probability equal to the texts' probability Jaccard similarity.
+probability equal to the texts' probability Jaccard similarity. With equal weights this is the similarity
+of the sets, which decides. Texts with repeated shingles get a second signature, whose weights grow with
+the logarithm of the occurrences.
 
 Texts that agree on all registers of a band meet in a bucket. Each bucket's smallest id is its centre, and
 buckets with the same centre are one group, whose members are compared with the centre by the exact
@@ -14,7 +15,8 @@ Members unlike it may still resemble other members, so some of them become furth
 round, until all are settled. Two exact bounds spare most of these comparisons: one minus the similarity
 is a metric, so similar members are about as similar to the first centre; and shingles that no other
 member has limit what a text can share. A large group of copies costs about one comparison a copy, and
-no group is cut.
+no group is cut. Members settled with different centres may still resemble each other, so those that are not
+joined by then are compared last.
 """
 
 from __future__ import annotations
@@ -85,13 +87,19 @@ def weighted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
-        shingles, weights, counts, keys = weighted_shingles(strings(rows.column("text")))
-        signature = prob_minhash(shingles, 1 + np.log(weights), counts, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+        shingles, occurrences, counts, keys = weighted_shingles(strings(rows.column("text")))
+        owner = np.repeat(np.arange(len(keys)), counts)
+        repeats = np.bincount(owner[occurrences > 1], minlength=len(keys)) > 0
+        again = repeats[owner]
+        equal = prob_minhash(shingles, np.ones(len(shingles)), counts, BANDS * ROWS)
+        weighted = prob_minhash(shingles[again], 1 + np.log(occurrences[again]), counts[repeats], BANDS * ROWS)
+        order = np.argsort(np.concatenate([np.arange(len(keys)), np.flatnonzero(repeats)]), kind="stable")
+        signature = np.concatenate([equal, weighted])[order].reshape(-1, BANDS, ROWS)
         bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), signature.shape[:2]).copy()
         for row in range(ROWS):
             bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, row])
-        stops = np.arange(len(keys) + 1, dtype=np.int32) * BANDS
-        buckets = pa.ListArray.from_arrays(pa.array(stops), pa.array(bands.ravel().view(np.int64)))
+        stops = np.concatenate(([0], np.cumsum(1 + repeats))) * BANDS
+        buckets = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(bands.ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [rows.column("id"), pa.array(keys), pa.array(counts, pa.int64()), buckets], names=["id", "key", "shingles", "buckets"]
         )
