@@ -26,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import slices, strings, text_of, written
@@ -173,27 +173,57 @@ def similar_links(texts: DataFrame, placed: DataFrame) -> DataFrame:
     own = _own_shingles(members.select("id").distinct(), sets)
     can_link = F.col("shared") >= SIMILARITY * (F.col("own") + F.col("shared"))
     members = written(_unsettled(members.join(own, "id").withColumn("open", F.col("open") & can_link)), "near-members")
+    able = members.where(can_link).select("group", "id", "near", "own", "shared")
+    centers = None
     parts = 1
     while not members.isEmpty():
         # The open members with the fewest shingles of their own are the likeliest to resemble others.
         part = F.pmod(F.xxhash64("id"), F.lit(parts))
         chosen = members.where("open").groupBy("group", part).agg(F.min(F.struct("own", "id", "near", "shared")).alias("c"))
         chosen = written(chosen.select("group", F.col("c.id").alias("center"), *[F.col(f"c.{c}").alias(f"center_{c}") for c in ("near", "own", "shared")]), "near-centers")
-        as_near = F.abs(F.col("near") - F.col("center_near")) <= 1 - SIMILARITY + 1e-9
-        union = F.col("own") + F.col("center_own") + F.greatest("shared", "center_shared")
-        as_shared = F.least("shared", "center_shared") >= SIMILARITY * union
-        met = members.join(chosen, "group").where(as_near & as_shared & (F.col("id") != F.col("center")))
+        met = members.join(chosen, "group").where(_may_link() & (F.col("id") != F.col("center")))
         met = written(met.select("group", "center", "id"), "near-met")
         compared = _compare(met.select("center", "id").distinct(), sets).where(is_link).select("center", "id")
         links = links.unionByName(compared)
         # Centres have met all they can resemble and leave; members like one of them are settled with it.
         settled = met.join(compared, ["center", "id"]).select("group", "id", F.lit(1).alias("change"))
         done = chosen.select("group", F.col("center").alias("id"), F.lit(2).alias("change"))
+        centers = done if centers is None else centers.unionByName(done)
         changes = settled.unionByName(done).groupBy("group", "id").agg(F.max("change").alias("change"))
         left = members.join(changes, ["group", "id"], "left").where("change IS NULL OR change = 1")
         members = written(_unsettled(left.withColumn("open", F.col("open") & F.col("change").isNull()).drop("change")), "near-members")
         parts *= MORE_CENTRES
-    return links
+    return links if centers is None else _join_settled(able.join(centers, ["group", "id"], "left_anti"), links, sets)
+
+
+def _may_link() -> Column:
+    """Whether the two bounds allow a member of a group to be similar to a centre."""
+    as_near = F.abs(F.col("near") - F.col("center_near")) <= 1 - SIMILARITY + 1e-9
+    union = F.col("own") + F.col("center_own") + F.greatest("shared", "center_shared")
+    return as_near & (F.least("shared", "center_shared") >= SIMILARITY * union)
+
+
+def _join_settled(settled: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join what ``links`` joins, and similar members of a group that it leaves apart.
+
+    ``settled`` has the members that were no centres, since centres have met all others. In each group
+    those outside its largest component are compared with the members of all other components.
+    """
+    components = written(connected_components(links, "center", "id").select(F.col("vertex").alias("id"), "component"), "near-components")
+    joined = components.select(F.col("component").alias("center"), "id").where("center != id")
+    settled = written(settled.join(components, "id"), "near-settled")
+    largest = settled.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group")
+    largest = largest.agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    apart = written(settled.join(largest.drop("parts"), "group"), "near-apart")
+    if apart.isEmpty():
+        return joined
+    names = {"id": "center", **{c: f"center_{c}" for c in ("near", "own", "shared", "component")}}
+    outside = written(apart.where("component != largest").drop("largest").withColumnsRenamed(names), "near-outside")
+    # Of two members outside the largest component, the one with the smaller id is the centre.
+    once = (F.col("component") == F.col("largest")) | (F.col("center") < F.col("id"))
+    met = apart.join(outside, "group").where((F.col("component") != F.col("center_component")) & once & _may_link())
+    met = written(met.select("center", "id").distinct(), "near-met")
+    return joined.unionByName(_compare(met, sets).where(F.col("similarity") >= SIMILARITY).select("center", "id"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
