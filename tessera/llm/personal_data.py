@@ -121,10 +121,10 @@ def disguised_spans(text: str) -> list[Span]:
 
 
 def personal_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and the disguised ones that overlap no plain span of their kind."""
+    """Plain spans, and the disguised ones that reach beyond every plain span of their kind."""
     plain = plain_spans(text)
     more = [] if text.isascii() and not _HINT.search(text) else disguised_spans(text)
-    return plain, [s for s in more if not any(s[2] == p[2] and s[0] < p[1] and p[0] < s[1] for p in plain)]
+    return plain, [s for s in more if not any(s[2] == p[2] and p[0] <= s[0] and s[1] <= p[1] for p in plain)]
 
 
 def span_text(spans: list[Span]) -> str:
