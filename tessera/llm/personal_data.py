@@ -61,17 +61,22 @@ FULL_WIDTH = {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 _ASCII = str.maketrans(LOOKALIKES | FULL_WIDTH)
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9", "plus": "+"}
 _NUMBER = "|".join(SPELLED)
-#: Disguises: invisible characters, bracketed or plain "at" and "dot", runs of seven or more spelled digits.
+#: Disguises: invisible characters, bracketed or plain "at" and "dot", spelled digits with single digits among them.
 _DISGUISE = re.compile(
     rf"""(?P<none>[{chr(0xAD)}{chr(0x200B)}-{chr(0x200D)}{chr(0x2060)}{chr(0xFEFF)}])
     |(?P<at>[ ]?[\[({{<][ ]?(?:at|@)[ ]?[\])}}>][ ]?|(?<=[A-Za-z0-9])[ ]at[ ](?=[A-Za-z0-9-]+(?:[ ]dot[ ][A-Za-z0-9-]+)+\b))
     |(?P<dot>[ ]?[\[({{<][ ]?(?:dot|\.)[ ]?[\])}}>][ ]?|(?<=[A-Za-z0-9])[ ]dot[ ](?=[A-Za-z0-9]))
-    |(?P<digits>\b(?:{_NUMBER})(?:[ -]+(?:{_NUMBER})){{6,}}\b)""",
+    |(?P<plus>\bplus[ ](?=[0-9]))
+    |(?P<digits>\b(?:[0-9][ -]){{0,2}}(?:{_NUMBER})\b(?:[ -]+(?:{_NUMBER}|[0-9])\b)*)""",
     re.IGNORECASE | re.VERBOSE,
 )
-#: Every disguise holds one of these, in any case.
-_HINT = re.compile(rf"[{chr(0xAD)}{chr(0x200B)}-{chr(0x200D)}{chr(0x2060)}{chr(0xFEFF)}]|[\[({{<] ?(?:at|dot|[.@])| dot |(?:{_NUMBER})[ -]+(?:{_NUMBER})[ -]", re.IGNORECASE)
-_WORD = re.compile(_NUMBER, re.IGNORECASE)
+#: Every disguise that matters holds one of these, in any case: a spelled digit does next to another digit.
+_HINT = re.compile(
+    rf"""[{chr(0xAD)}{chr(0x200B)}-{chr(0x200D)}{chr(0x2060)}{chr(0xFEFF)}]|[\[({{<][ ]?(?:at|dot|[.@])|[ ]dot[ ]
+    |\b(?:{_NUMBER})[ ().-]+(?:{_NUMBER}|[0-9])|[0-9+][ ().-]*(?:{_NUMBER})\b""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_WORD = re.compile(rf"{_NUMBER}|[0-9]", re.IGNORECASE)
 
 
 def normalize(text: str) -> tuple[str, list[int], list[int]]:
@@ -96,9 +101,9 @@ def normalize(text: str) -> tuple[str, list[int], list[int]]:
         if m.lastgroup == "digits":
             for word in _WORD.finditer(text, m.start(), m.end()):
                 put("", word.start())
-                put(SPELLED[word[0].lower()], word.end())
+                put(SPELLED.get(word[0].lower(), word[0]), word.end())
         else:
-            put({"none": "", "at": "@", "dot": "."}[m.lastgroup], m.end())
+            put({"none": "", "at": "@", "dot": ".", "plus": "+"}[m.lastgroup], m.end())
     pieces.append(text[last:])
     return "".join(pieces), here, there
 
