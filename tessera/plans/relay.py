@@ -120,7 +120,7 @@ def archive(posts: DataFrame, out_dir: str, batch_id: int = 0) -> DataFrame:
         # Rejects are kept per batch, so a replayed batch replaces its own rejects and no other's.
         rejects = classified.where(F.col("reason").isNotNull()).select("post_id", "received_at", "reason")
         replace_partitions(
-            rejects.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1),
+            rejects.withColumn("batch_id", F.lit(batch_id).cast("long")),
             os.path.join(out_dir, "quarantine"),
             ["batch_id"],
         )

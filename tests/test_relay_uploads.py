@@ -36,6 +36,20 @@ def test_latest_post_wins_its_second_and_snapshots_read_back(spark):
     assert again == rows
 
 
+def test_posts_are_archived_by_many_tasks(spark, tmp_path, monkeypatch):
+    posts = spark.createDataFrame(POSTS, "post_id bigint, received_at timestamp_ntz, body string").repartition(4)
+    tasks, write = {}, relay.replace_partitions
+
+    def recorded(frame, path, *args, **options):
+        tasks[path.rsplit("/", 1)[1]] = frame.rdd.getNumPartitions()
+        write(frame, path, *args, **options)
+
+    monkeypatch.setattr(relay, "replace_partitions", recorded)
+    relay.archive(posts, str(tmp_path))
+    assert tasks["quarantine"] == 4
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 5
+
+
 def test_big_ids_stay_exact(spark):
     posts = spark.createDataFrame(POSTS[4:5], "post_id bigint, received_at timestamp_ntz, body string")
     got = [r.values_json for r in relay.relay(posts).orderBy("pos").collect()]
