@@ -12,12 +12,15 @@ from tessera.config import job_dir
 from tessera.llm import (
     decontamination,
     exact_dedup,
+    importance_resampling,
     language_id,
     mixing,
     near_dedup,
     personal_data,
     quality,
     secret_scan,
+    sharding,
+    spelling_variants,
     token_files,
     toxicity,
 )
@@ -106,3 +109,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(read(spark, tables_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 or more words, drawn towards the wording of the benchmark items."""
+    return importance_resampling.resample_towards(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def vocabulary_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants in the documents' vocabulary, with a known misspelling in every 31st word."""
+    return spelling_variants.corpus_variants(read(spark, tables_dir, "documents"), misspell_every=31)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents in eight shards of nearly equal bytes, equal texts together."""
+    assigned = sharding.assign_shards(read(spark, tables_dir, "documents"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
