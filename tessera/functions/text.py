@@ -30,7 +30,7 @@ def is_heading(line: Column, pattern: str = HEADING_PATTERN, marker: str = END_M
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(r"^[ \t]*$")
+    return line.rlike(r"^[ \t]*\z")
 
 
 def split_words(line: Column) -> Column:
@@ -38,6 +38,11 @@ def split_words(line: Column) -> Column:
     return F.split(line, " ", -1)
 
 
+def unicode_words(line: Column) -> Column:
+    """Maximal runs of letters and combining marks of any script, in lower case."""
+    return F.transform(F.regexp_extract_all(line, F.lit(r"[\p{L}\p{M}]+"), F.lit(0)), lambda w: F.lower(w))
+
+
 def count_tokens(line: Column) -> Column:
     """Number of maximal runs of characters other than space and tab."""
     return F.regexp_count(line, F.lit(r"[^ \t]+"))
@@ -51,4 +56,4 @@ def reverse_words(line: Column, sep: str = "\n ") -> Column:
 
 def trim_blanks(line: Column) -> Column:
     """The line without leading and trailing spaces and tabs."""
-    return F.regexp_replace(line, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(line, r"^[ \t]+|[ \t]+\z", "")

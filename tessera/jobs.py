@@ -113,6 +113,27 @@ def vec_id_xor_by_upload(spark, tables_dir):
     return S.vec_id_xor_by_upload(tables.vectors(spark, tables_dir))
 
 
+def upload_duplicate_report(spark, tables_dir):
+    """Per upload, the vector ids that came in earlier uploads with an equal or near-equal embedding."""
+    from tessera.plans import reuploads
+
+    return reuploads.upload_duplicate_report(tables.vector_batches(spark, tables_dir))
+
+
+def suspect_labels(spark, tables_dir):
+    """Labelled vectors that lie nearer to another label's mean vector; also stores the mean vectors."""
+    from tessera.plans import labels
+
+    return labels.suspect_labels_with_centres(tables.vectors(spark, tables_dir), job_dir(spark, "suspect_labels", tables_dir))
+
+
+def label_model(spark, tables_dir):
+    """Labels for unlabelled and held-out vectors from a classifier that is trained once and kept."""
+    from tessera.plans import labels
+
+    return labels.label_vectors(tables.vectors(spark, tables_dir), job_dir(spark, "label_model", tables_dir))
+
+
 def reupload_changes(spark, tables_dir):
     """Vector ids sent more than once, and whether the resent embeddings changed."""
     return S.reupload_changes(tables.vectors(spark, tables_dir))
@@ -276,6 +297,16 @@ def chapter_table(spark, tables_dir):
     return X.chapter_table(_lines(spark, tables_dir))
 
 
+def chapter_keywords(spark, tables_dir):
+    """A subject index: the ten words that most set each chapter apart from its book's other chapters."""
+    return X.chapter_keywords(_lines(spark, tables_dir))
+
+
+def normalized_lines(spark, tables_dir):
+    """Every line in Unicode Normalization Form C, so that equal-looking text compares equal."""
+    return X.each_line(_lines(spark, tables_dir))
+
+
 def chapter_word_counts(spark, tables_dir):
     """The size of every chapter in lines and words."""
     return X.chapter_word_counts(_lines(spark, tables_dir))
@@ -418,6 +449,13 @@ def vehicle_daily_distance(spark, tables_dir):
     return R.vehicle_daily_distance(_reports(spark, tables_dir))
 
 
+def observed_stop_times(spark, tables_dir):
+    """The timetable that buses keep: days served and first, median and last arrival per trip and stop."""
+    from tessera.plans import timetable
+
+    return timetable.observed_stop_times(_reports(spark, tables_dir))
+
+
 def route_headway_summary(spark, tables_dir):
     """Bunching check: minutes between consecutive vehicle arrivals per route, stop and hour."""
     return R.route_headway_summary(_reports(spark, tables_dir))

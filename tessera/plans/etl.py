@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.reports import clean_position, date_bucket, hour_bucket
-from tessera.sources.feed import distinct_lines, parse_feed_lines
+from tessera.sources.feed import distinct_lines, parse_feed_lines, read_feed_lines
 from tessera.sources.sinks import replace_partitions
 from tessera.sources.tables import POSITION_REPORTS, REPORT_COLUMNS
 
@@ -73,14 +73,43 @@ def load_feed_lines(lines: DataFrame, table_dir: str) -> DataFrame:
     partitions.
     """
     spark = lines.sparkSession
+    loaded = read_manifest(spark, table_dir).select("source_file")
+    pending = lines.join(loaded, "source_file", "left_anti")
+    _store_feed_lines(distinct_lines(pending), table_dir)
+    return read_reports_table(spark, os.path.join(table_dir, "reports"))
+
+
+def new_feed_files(spark: SparkSession, folder: str, table_dir: str) -> DataFrame:
+    """``path, source_file`` of the files in ``folder`` that the manifest doesn't list. Reads no content."""
+    listed = spark.read.format("binaryFile").load(folder).select("path", F.element_at(F.split("path", "/"), -1).alias("source_file"))
+    return listed.join(read_manifest(spark, table_dir), "source_file", "left_anti").select("path", "source_file")
+
+
+def load_feed_folder(spark: SparkSession, folder: str, table_dir: str) -> DataFrame:
+    """Load the feed files of ``folder`` that aren't loaded yet into the reports table; returns the table.
+
+    The folder's listing is held against the manifest first, so a file that is loaded is never opened
+    again. A file is known by its name; an empty one is left until it has lines. Its reports, rejected lines and manifest entry are written in that
+    order and each write replaces that file's part only, so a run that died half-way is simply redone.
+    """
+    found = new_feed_files(spark, folder, table_dir).collect()
+    if found:
+        _store_feed_lines(read_feed_lines(spark, [r["path"] for r in found]), table_dir)
+    return read_reports_table(spark, os.path.join(table_dir, "reports"))
+
+
+def read_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which feed files are loaded: source_file, its number of lines, and when it was loaded."""
+    return read_or_empty(spark, os.path.join(table_dir, "manifest"), MANIFEST).select(*MANIFEST.fieldNames())
+
+
+def _store_feed_lines(lines: DataFrame, table_dir: str) -> None:
+    """Parse distinct raw lines and store reports, rejected lines and, last, the files' manifest entries."""
     reports_path = os.path.join(table_dir, "reports")
     quarantine_path = os.path.join(table_dir, "quarantine")
     manifest_path = os.path.join(table_dir, "manifest")
-
-    loaded = read_or_empty(spark, manifest_path, MANIFEST).select("source_file")
-    pending = lines.join(loaded, "source_file", "left_anti")
     # Parsed once and kept (memory, spilling to disk) for the three writes below.
-    parsed = parse_feed_lines(distinct_lines(pending)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data = parsed.where(F.col("kind") == "data").select(*REPORT_COLUMNS)
         replace_partitions(with_buckets(data).select(*CLEAN_COLUMNS), reports_path, ["source_file"])
@@ -92,7 +121,6 @@ def load_feed_lines(lines: DataFrame, table_dir: str) -> DataFrame:
         replace_partitions(files, manifest_path, ["source_file"])
     finally:
         parsed.unpersist()
-    return read_reports_table(spark, reports_path)
 
 
 def read_reports_table(spark: SparkSession, path: str) -> DataFrame:

@@ -8,8 +8,12 @@ row its body already is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import unicodedata
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.text import (
     count_tokens,
@@ -19,8 +23,10 @@ from tessera.functions.text import (
     split_lines,
     split_words,
     trim_blanks,
+    unicode_words,
 )
-from tessera.operators.ordering import with_range_offsets, zip_by_position
+from tessera.operators.ordering import top_k_per_group, with_range_offsets, zip_by_position
+from tessera.operators.records import map_records
 
 
 def book_lines(texts: DataFrame) -> DataFrame:
@@ -50,19 +56,61 @@ def chapter_table(lines: DataFrame) -> DataFrame:
     return spans.join(counts, "text_id").select("text_id", "chapter_no", "title", "start_line", "end_line", "chapters")
 
 
+def chapter_bodies(lines: DataFrame, *columns: Column) -> DataFrame:
+    """(text_id, start_line, *columns) for every line after a heading; start_line is that heading's number."""
+    marked = lines.select("text_id", "line_no", is_heading(F.col("line")).alias("_head"), *columns)
+    running = Window.partitionBy("text_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    heading = F.last(F.when(F.col("_head"), F.col("line_no")), ignorenulls=True).over(running)
+    return marked.withColumn("start_line", heading).where(~F.col("_head") & F.col("start_line").isNotNull()).drop("line_no", "_head")
+
+
+def chapter_terms(lines: DataFrame) -> DataFrame:
+    """(text_id, chapter_no, title, chapters, word, n): how often each word occurs in each chapter's body.
+
+    Words are stretches of letters and combining marks of any script, in lower case.
+    """
+    words = chapter_bodies(lines, unicode_words(F.col("line")).alias("_words"))
+    counted = words.select("text_id", "start_line", F.explode("_words").alias("word")).groupBy("text_id", "start_line", "word").agg(F.count("*").alias("n"))
+    chapters = chapter_table(lines).select("text_id", "start_line", "chapter_no", "title", "chapters")
+    return counted.join(chapters, ["text_id", "start_line"]).drop("start_line")
+
+
+def chapter_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k words that most set each chapter apart from its book's other chapters.
+
+    A word's weight is its number of occurrences times ln(chapters / chapters that hold it), to 6 decimals.
+    Equal weights are ordered by word.
+    """
+    terms = chapter_terms(lines)
+    holding = terms.groupBy("text_id", "word").agg(F.count("*").alias("holding"))
+    weight = F.round(F.col("n") * F.ln(F.col("chapters") / F.col("holding")), 6)
+    weighed = terms.join(holding, ["text_id", "word"]).withColumn("weight", weight).where("weight > 0")
+    best = top_k_per_group(weighed, k, ["text_id", "chapter_no"], [F.desc("weight"), F.asc("word")], "rank")
+    return best.select("text_id", "chapter_no", "title", F.col("rank").cast("int"), "word", "n", "weight")
+
+
+def normal_form(text_id: int, line_no: int, line: str) -> tuple[str, bool]:
+    """The line in Unicode Normalization Form C, and whether that changed it."""
+    normal = unicodedata.normalize("NFC", line)
+    return normal, normal != line
+
+
+NORMAL_LINE = T.StructType([T.StructField("line", T.StringType()), T.StructField("changed", T.BooleanType())])
+
+
+def each_line(lines: DataFrame, function: Callable[[int, int, str], tuple] = normal_form, outputs: T.StructType = NORMAL_LINE) -> DataFrame:
+    """text_id, line_no and what the caller's ``function(text_id, line_no, line)`` makes of every line.
+
+    It returns one value for each field of ``outputs``. By default lines are normalised, so that text that
+    looks equal but is encoded differently compares equal.
+    """
+    return map_records(lines, function, ["text_id", "line_no", "line"], outputs, keep=["text_id", "line_no"])
+
+
 def chapter_word_counts(lines: DataFrame) -> DataFrame:
     """Lines and words in the body of every chapter (the lines after its heading)."""
     chapters = chapter_table(lines)
-    marked = lines.select(
-        "text_id",
-        "line_no",
-        is_heading(F.col("line")).alias("_head"),
-        count_tokens(F.col("line")).alias("_words"),
-    )
-    running = Window.partitionBy("text_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    owned = marked.withColumn(
-        "start_line", F.last(F.when(F.col("_head"), F.col("line_no")), ignorenulls=True).over(running)
-    ).where(~F.col("_head") & F.col("start_line").isNotNull())
+    owned = chapter_bodies(lines, count_tokens(F.col("line")).alias("_words"))
     sizes = owned.groupBy("text_id", "start_line").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("_words").cast("long").alias("words")
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.barrier import fence
 from tessera.sources.tables import POSITION_REPORT_FIELDS
+from tessera.sources.text_files import read_text_lines
 
 FEED_COLUMNS = [f.name for f in POSITION_REPORT_FIELDS.fields]
 HEADER_LINE = "\t".join(FEED_COLUMNS)
@@ -135,3 +136,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """The quarantine: every line that is neither data nor header/blank, with its reason."""
     parsed = parse_feed_lines(distinct_lines(lines)).where(F.col("kind") == "reject")
     return parsed.select("source_file", "line_no", "line", "reason")
+
+
+def read_feed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The raw lines of feed files: ``source_file, line_no, line``. Lines end at ``\\n`` alone."""
+    lines = read_text_lines(spark, paths, line_sep="\n")
+    return lines.select(F.col("file_name").alias("source_file"), "line_no", "line")

@@ -59,6 +59,8 @@ VECTORS = T.StructType(
     ]
 )
 
+VECTOR_BATCHES = T.StructType([f for f in VECTORS.fields if f.name != "label"])
+
 VECTOR_FILES = T.StructType(
     [
         T.StructField("upload_id", T.LongType()),
@@ -90,6 +92,7 @@ SCHEMAS = {
     "report_lines": REPORT_LINES,
     "routes": ROUTES,
     "vectors": VECTORS,
+    "vector_batches": VECTOR_BATCHES,
     "vector_files": VECTOR_FILES,
     "result_posts": RESULT_POSTS,
     "texts": TEXTS,
@@ -123,6 +126,10 @@ def vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vectors")
 
 
+def vector_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "vector_batches")
+
+
 def vector_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vector_files")
 

@@ -11,16 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, line_no, line`` plus any partition columns of the folder layout.
+def read_text_lines(spark: SparkSession, path: str | list[str], line_sep: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """``file_path, file_name, line_no, line`` plus any partition columns of the folder layout.
 
-    Lines end at ``\\n``, ``\\r\\n`` or a lone ``\\r``; blank lines are kept, and a separator at the
-    very end of a file starts no further line.
+    Lines end at ``line_sep``; without it at ``\\n``, ``\\r\\n`` or a lone ``\\r``. Blank lines are kept, and
+    a separator at the very end of a file starts no further line. A ``schema`` (value, then the partition
+    columns) fixes the partition columns' types, which are inferred otherwise.
     """
-    raw = spark.read.text(path).select(
+    reader = spark.read.schema(schema) if schema else spark.read
+    raw = reader.text(path, lineSep=line_sep).select(
         "*",
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),

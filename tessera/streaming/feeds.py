@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.functions.reports import REPORT_IDENTITY, clean_position, hour_bucket
 from tessera.functions.times import epoch_micros, hour_text_from_micros
 from tessera.plans import etl
-from tessera.sources.feed import parse_feed_lines
+from tessera.sources.feed import distinct_lines, parse_feed_lines
 from tessera.sources.sinks import replace_partitions
 from tessera.sources.tables import POSITION_REPORTS, REPORT_COLUMNS, REPORT_LINES
 
@@ -63,7 +63,7 @@ def load_feed_stream(spark: SparkSession, source_dir: str, out_dir: str, files_p
     quarantine_path = os.path.join(out_dir, "quarantine")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed_lines(batch)
+        parsed = parse_feed_lines(distinct_lines(batch))
         data = parsed.where(F.col("kind") == "data").select(*REPORT_COLUMNS)
         replace_partitions(etl.with_buckets(data).select(*etl.CLEAN_COLUMNS), reports_path, ["source_file"])
         rejects = parsed.where(F.col("kind") == "reject").select("source_file", "line_no", "line", "reason")
@@ -147,8 +147,12 @@ _COUNTS = T.StructType(
 
 
 def report_fingerprint() -> F.Column:
-    """A 256-bit digest of the report identity (all columns but line_no), NULLs and NaNs included."""
-    return F.sha2(F.to_json(F.struct(*REPORT_IDENTITY)), 256)
+    """A 256-bit digest of the report identity (all columns but line_no), NULLs and NaNs included.
+
+    The time goes in as whole microseconds, since JSON text would keep milliseconds only.
+    """
+    exact = [epoch_micros(c).alias(c) if c == "time_received" else F.col(c) for c in REPORT_IDENTITY]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
 def hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:

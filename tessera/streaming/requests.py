@@ -41,6 +41,6 @@ def upload_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_
     _run(files.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
     if not path_exists(spark, os.path.join(out_dir, "pairs")):
         return spark.createDataFrame([], uploads.STORED_PAIRS).select("upload_id", "id", "id2", "score", "pos")
-    return spark.read.schema(uploads.STORED_PAIRS).parquet(os.path.join(out_dir, "pairs")).select(
-        "upload_id", "id", "id2", "score", "pos"
-    )
+    # An upload without pairs stores one empty row.
+    stored = spark.read.schema(uploads.STORED_PAIRS).parquet(os.path.join(out_dir, "pairs")).where("pos IS NOT NULL")
+    return stored.select("upload_id", "id", "id2", "score", "pos")

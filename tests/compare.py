@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["position_reports", "report_lines", "routes", "vectors", "vector_files", "result_posts", "texts"]
+TABLES = ["position_reports", "report_lines", "routes", "vectors", "vector_batches", "vector_files", "result_posts", "texts"]
 
 
 def duckdb_rows(tables_dir: str, sql: str):

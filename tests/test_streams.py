@@ -50,3 +50,9 @@ def test_resume_after_stop(spark, feed, stream, batch):
     want = batch(reports).collect()
     assert diff(final, want) is None
     assert diff(again, want) is None
+
+
+def test_times_a_microsecond_apart_are_two_reports(spark, feed):
+    report = feed[0].where("time_received IS NOT NULL").limit(1)
+    moved = report.withColumn("time_received", F.col("time_received") + F.expr("INTERVAL '0.000001' SECOND"))
+    assert report.unionByName(moved).select(feeds.report_fingerprint()).distinct().count() == 2

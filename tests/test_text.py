@@ -1,7 +1,10 @@
 """Text jobs on hand-made books: line splitting, headings, chapters, words and reversal."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tessera.functions.text import is_blank, trim_blanks
 from tessera.plans import texts as X
 
 # Books made up for the test: headings, decoys, blank lines, CRLF, empty and NULL bodies.
@@ -110,3 +113,36 @@ def test_map_records_runs_a_python_function_per_line(spark, lines):
     got = sorted(map(tuple, map_records(ln, reverse_line, ["line"], out, keep=["text_id", "line_no"]).collect()))
     want = sorted(map(tuple, X.reverse_text(ln).collect()))
     assert got == want
+
+
+def test_other_line_separators_are_not_trailing_blanks(spark):
+    lines = ["  a \t", " \t", "", "a  \u2028", " \u0085"]
+    frame = spark.createDataFrame([(t,) for t in lines], "line string")
+    got = [tuple(r) for r in frame.select(trim_blanks(F.col("line")), is_blank(F.col("line"))).collect()]
+    assert got == [("a", False), ("", True), ("", True), ("a  \u2028", False), ("\u0085", False)]
+
+
+def test_normal_form_makes_equivalent_lines_equal_and_changes_nothing_else(spark):
+    lines = ["\u00e9 A\tb ", "e\u0301 A\tb ", "\u212b", "", "\ufb01", "a\u0327\u0301", "a\u0301\u0327"]
+    frame = spark.createDataFrame([(1, i, t) for i, t in enumerate(lines)], "text_id long, line_no long, line string")
+    once = X.each_line(frame)
+    got = {r["line_no"]: r["line"] for r in once.collect()}
+    assert got[0] == got[1] == lines[0] and got[5] == got[6] and got[2] == "\u00c5" and got[3] == "" and got[4] == "\ufb01"
+    assert {r["line_no"] for r in once.where("changed").collect()} == {i for i, t in enumerate(lines) if got[i] != t}
+    assert X.each_line(once.drop("changed")).where("changed").count() == 0
+
+
+def test_each_line_takes_any_function_of_one_record(spark):
+    frame = spark.createDataFrame([(1, 0, "ab"), (2, 5, "")], "text_id long, line_no long, line string")
+    got = X.each_line(frame, lambda text_id, line_no, line: (text_id * 10 + line_no + len(line),), T.StructType([T.StructField("n", T.LongType())]))
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 12), (2, 5, 25)]
+
+
+def test_chapter_keywords_order_ties_by_word_and_skip_single_chapters(spark):
+    body = "I. A\nZeta zeta École ét common\nII. B\ncommon beta-alpha\nTHE END"
+    texts = spark.createDataFrame([(1, "t", body), (2, "u", "I. A\nword\nTHE END"), (3, "v", None)], "text_id long, title string, body string")
+    got = [(r["chapter_no"], r["rank"], r["word"], r["n"], r["weight"]) for r in X.chapter_keywords(X.book_lines(texts)).collect()]
+    assert sorted(got) == [
+        (1, 1, "zeta", 2, 1.386294), (1, 2, "ét", 1, 0.693147), (1, 3, "école", 1, 0.693147),
+        (2, 1, "alpha", 1, 0.693147), (2, 2, "beta", 1, 0.693147),
+    ]
