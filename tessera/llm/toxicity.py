@@ -25,8 +25,8 @@ from tessera.llm.word_hashes import ALPHANUMERIC, hash_words
 
 #: Labelled documents that the model is fitted on, picked by a hash of their id.
 SAMPLE = 20_000
-#: Words kept in the model: the most frequent ones found in at least ``MIN_DOCUMENTS`` of the sample.
-VOCABULARY, MIN_DOCUMENTS = 100_000, 3
+#: Words are kept in the model if at least so many documents of the sample have them.
+MIN_DOCUMENTS = 3
 PRIOR = 20.0
 #: A word counts as found in at least so many clean documents: the sample can't show that it never is.
 LEAST_CLEAN = 1.0
@@ -114,15 +114,21 @@ def _chance(scores: np.ndarray, weights: np.ndarray) -> float:
 
 
 def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Fit the model on (id, text, 0/1 label) rows, a bounded sample. Rows without a label are left out."""
+    """Fit the model on (id, text, 0/1 label) rows, a bounded sample. Rows without a label are left out.
+
+    Without toxic or without clean documents, no word counts as evidence and all texts get one score: near 0,
+    or near 1 if all labelled documents are toxic.
+    """
     rows = labelled.where(F.col(toxic).isNotNull()).select(F.col(doc_id).alias("id"), text_of(text).alias("text"), F.col(toxic).cast("double").alias("toxic"))
     rows = written(rows, "toxicity-sample")
     totals = {int(r["toxic"]): r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(totals) < 2:
-        raise ValueError("both toxic and clean documents are needed to fit the model")
+        prior = np.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 0.5)) if totals else LOWEST
+        return ToxicityModel(np.zeros(1, np.uint64), np.array([LOWEST]), intercept=float(prior))
     words = rows.select("text", "toxic").mapInArrow(_counted, "word long, toxic double, clean double").groupBy("word")
     counts = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS)
-    table = counts.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(VOCABULARY).toPandas()
+    # The size of the sample bounds this table.
+    table = counts.toPandas()
 
     share = (table["toxic"] + table["clean"]).to_numpy() / sum(totals.values())
     a, b = table["toxic"].to_numpy() + PRIOR * share, np.maximum(table["clean"].to_numpy() + PRIOR * share, LEAST_CLEAN)
