@@ -37,22 +37,24 @@ SIGNIFICANCE = 0.01
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments (start, end, sum) of a list of scores, in one pass (Ruzzo and Tompa)."""
+    """All maximal-scoring segments (start, end, sum) of a list of scores, in one pass (Ruzzo and Tompa).
+
+    Each segment remembers the last one before it that starts at a lower running sum, so the search for it
+    skips all between and the time is linear in the text.
+    """
+    places = np.flatnonzero(scores > 0)
     total = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
-    for i in np.flatnonzero(scores > 0).tolist():
-        start, end, low, high = i, i + 1, total[i], total[i + 1]
-        below = len(found) - 1
-        while True:
-            while below >= 0 and found[below][2] >= low:
-                below -= 1
-            if below < 0 or found[below][3] >= high:
-                break
-            start, low = found[below][0], found[below][2]
-            del found[below:]
-            below -= 1
-        found.append((start, end, low, high))
-    return [(start, end, high - low) for start, end, low, high in found]
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after, last lower one
+    for i, low, high in zip(places.tolist(), total[places].tolist(), total[places + 1].tolist()):
+        start, lower = i, len(found) - 1
+        while lower >= 0 and found[lower][2] >= low:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < high:
+            joined = lower
+            start, _, low, _, lower = found[joined]
+            del found[joined:]
+        found.append((start, i + 1, low, high, lower))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 @dataclass(frozen=True)
