@@ -15,8 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +113,24 @@ def _chance(scores: np.ndarray, weights: np.ndarray) -> float:
     return max(low, 0.05)
 
 
+def logistic_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> tuple[float, float]:
+    """Slope and intercept of the logistic curve through 0/1 values y at x, by damped Newton steps."""
+    columns, penalty = np.column_stack([x, np.ones(len(x))]), np.array([ridge, 0.0])
+    loss = lambda w: np.mean(np.logaddexp(0, columns @ w) - y * (columns @ w)) + penalty @ w**2 / 2
+    w = np.zeros(2)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(columns @ w, -500, 500)))
+        gradient = columns.T @ (p - y) / len(x) + penalty * w
+        curvature = (columns.T * (p * (1 - p))) @ columns / len(x) + np.diag(penalty + 1e-9)
+        step = np.linalg.solve(curvature, gradient)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w = w - step
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(w[0]), float(w[1])
+
+
 def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Fit the model on (id, text, 0/1 label) rows, a bounded sample. Rows without a label are left out.
 
@@ -152,11 +168,10 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # The maximum-likelihood scale of the extreme-value distribution, from the clean documents.
     mean = rows.where("toxic = 0").select("text").mapInArrow(best, "expected double").agg(F.avg("expected")).first()[0]
     model = ToxicityModel(model.words, model.scores, decay, 1 / max(mean, 1e-9))
-    evidence = _scored(rows.select("id", "text"), model).join(rows.select("id", "toxic"), "id")
-    curve = LogisticRegression(featuresCol="x", labelCol="toxic", regParam=1e-4, standardization=False).fit(
-        evidence.select(array_to_vector(F.array("evidence")).alias("x"), "toxic")
-    )
-    return ToxicityModel(model.words, model.scores, decay, model.scale, float(curve.coefficients[0]), float(curve.intercept))
+    # Two numbers for each document of the sample.
+    points = _scored(rows.select("id", "text"), model).join(rows.select("id", "toxic"), "id").select("evidence", "toxic").toPandas()
+    slope, intercept = logistic_curve(points["evidence"].to_numpy(), points["toxic"].to_numpy())
+    return ToxicityModel(model.words, model.scores, decay, model.scale, slope, intercept)
 
 
 def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
