@@ -10,23 +10,22 @@ the logarithm of the occurrences.
 
 Texts that agree on all registers of a band meet in a bucket. Each bucket's smallest id is its centre, and
 buckets with the same centre are one group, whose members are compared with the centre by the exact
-Jaccard similarity of their shingle sets.
-Members unlike it may still resemble other members, so some of them become further centres, more in each
-round, until all are settled. Two exact bounds spare most of these comparisons: one minus the similarity
-is a metric, so similar members are about as similar to the first centre; and shingles that no other
-member has limit what a text can share. A large group of copies costs about one comparison a copy, and
-no group is cut. Members settled with different centres may still resemble each other, so those that are not
-joined by then are compared last.
+Jaccard similarity of their shingle sets. Members like the centre are joined by it. The others, called
+open, are compared with all members of their group in tiles: blocks of open members against blocks of
+members, whose sizes are close enough to be similar. A tile counts shared shingles for all its pairs at
+once and returns no more links than it has members. So copies cost one comparison each, a large family
+is spread over many tasks, and no group is cut.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import slices, strings, text_of, written
@@ -37,8 +36,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Bands and registers per band: of pairs at the threshold, one in 14,000 meets in no bucket.
 BANDS, ROWS = 24, 5
-#: How many times more centres a group gets in each round.
-MORE_CENTRES = 8
+#: A block of a tile has about so many members, or fewer with so many shingles in all.
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
+#: Columns of the 0/1 matrices that are multiplied at once.
+COLUMNS = 4096
 #: The low bits of a register name its shingle, the bits above hold the arrival time.
 NAME = np.uint64((1 << 24) - 1)
 
@@ -113,24 +114,6 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
-def _single_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        sets = [np.frombuffer(x.as_buffer(), np.int64) for x in rows.column("shingles")]
-        ids = np.repeat(rows.column("id").to_numpy(), [len(x) for x in sets])
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets))], names=["id", "shingle"])
-
-
-def _own_shingles(ids: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per text of ``ids``: own, the number of shingles that none of the others has, and shared, the rest."""
-    texts = sets.join(ids, "id", "left_semi")
-    owners = texts.mapInArrow(_single_shingles, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
-    own = owners.where("id = last").groupBy("id").agg(F.count("*").alias("own"))
-    size = (F.octet_length("shingles") / 8).cast("long")
-    return texts.select("id", size.alias("size")).join(own, "id", "left").select(
-        "id", F.coalesce("own", F.lit(0)).alias("own"), (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")
-    )
-
-
 def _similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         found = []
@@ -165,71 +148,108 @@ def similar_links(texts: DataFrame, placed: DataFrame) -> DataFrame:
 
     first = _compare(pairs, sets)
     is_link = F.col("similarity") >= SIMILARITY
-    links = first.where(is_link).select("center", "id")
-    # near: the similarity to the group's first centre. Open members are like none of the centres so far.
-    members = written(_unsettled(first.select(F.col("center").alias("group"), "id", F.col("similarity").alias("near"), (~is_link).alias("open"))), "near-members")
-    if members.isEmpty():
-        return links
-    own = _own_shingles(members.select("id").distinct(), sets)
-    can_link = F.col("shared") >= SIMILARITY * (F.col("own") + F.col("shared"))
-    members = written(_unsettled(members.join(own, "id").withColumn("open", F.col("open") & can_link)), "near-members")
-    able = members.where(can_link).select("group", "id", "near", "own", "shared")
-    centers = None
-    parts = 1
-    while not members.isEmpty():
-        # The open members with the fewest shingles of their own are the likeliest to resemble others.
-        part = F.pmod(F.xxhash64("id"), F.lit(parts))
-        chosen = members.where("open").groupBy("group", part).agg(F.min(F.struct("own", "id", "near", "shared")).alias("c"))
-        chosen = written(chosen.select("group", F.col("c.id").alias("center"), *[F.col(f"c.{c}").alias(f"center_{c}") for c in ("near", "own", "shared")]), "near-centers")
-        met = members.join(chosen, "group").where(_may_link() & (F.col("id") != F.col("center")))
-        met = written(met.select("group", "center", "id"), "near-met")
-        compared = _compare(met.select("center", "id").distinct(), sets).where(is_link).select("center", "id")
-        links = links.unionByName(compared)
-        # Centres have met all they can resemble and leave; members like one of them are settled with it.
-        settled = met.join(compared, ["center", "id"]).select("group", "id", F.lit(1).alias("change"))
-        done = chosen.select("group", F.col("center").alias("id"), F.lit(2).alias("change"))
-        centers = done if centers is None else centers.unionByName(done)
-        changes = settled.unionByName(done).groupBy("group", "id").agg(F.max("change").alias("change"))
-        left = members.join(changes, ["group", "id"], "left").where("change IS NULL OR change = 1")
-        members = written(_unsettled(left.withColumn("open", F.col("open") & F.col("change").isNull()).drop("change")), "near-members")
-        parts *= MORE_CENTRES
-    return links if centers is None else _join_settled(able.join(centers, ["group", "id"], "left_anti"), links, sets)
-
-
-def _may_link() -> Column:
-    """Whether the two bounds allow a member of a group to be similar to a centre."""
-    as_near = F.abs(F.col("near") - F.col("center_near")) <= 1 - SIMILARITY + 1e-9
-    union = F.col("own") + F.col("center_own") + F.greatest("shared", "center_shared")
-    return as_near & (F.least("shared", "center_shared") >= SIMILARITY * union)
-
-
-def _join_settled(settled: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that join what ``links`` joins, and similar members of a group that it leaves apart.
-
-    ``settled`` has the members that were no centres, since centres have met all others. In each group
-    those outside its largest component are compared with the members of all other components.
+    members = first.select(F.col("center").alias("group"), "id", (~is_link).alias("open"))
+    return first.where(is_link).select("center", "id").unionByName(_links_in_tiles(members, sets))
+
+
+def _links_in_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (center, id) that join each open member of a group to the members similar to it.
+
+    Similar sets differ in size by at most a factor of 1 / SIMILARITY, so an open member meets those of its
+    own size class and the two beside it. A class with many members is divided into blocks by hash.
     """
-    components = written(connected_components(links, "center", "id").select(F.col("vertex").alias("id"), "component"), "near-components")
-    joined = components.select(F.col("component").alias("center"), "id").where("center != id")
-    settled = written(settled.join(components, "id"), "near-settled")
-    largest = settled.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group")
-    largest = largest.agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    apart = written(settled.join(largest.drop("parts"), "group"), "near-apart")
-    if apart.isEmpty():
-        return joined
-    names = {"id": "center", **{c: f"center_{c}" for c in ("near", "own", "shared", "component")}}
-    outside = written(apart.where("component != largest").drop("largest").withColumnsRenamed(names), "near-outside")
-    # Of two members outside the largest component, the one with the smaller id is the centre.
-    once = (F.col("component") == F.col("largest")) | (F.col("center") < F.col("id"))
-    met = apart.join(outside, "group").where((F.col("component") != F.col("center_component")) & once & _may_link())
-    met = written(met.select("center", "id").distinct(), "near-met")
-    return joined.unionByName(_compare(met, sets).where(F.col("similarity") >= SIMILARITY).select("center", "id"))
-
-
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The groups of two or more members that still have an open one."""
+    size = F.octet_length("shingles") / 8
+    factor = 1 / SIMILARITY + 1e-6
+    sizes = sets.select("id", F.floor(F.log(size) / math.log(factor)).cast("int").alias("size_class"))
     groups = members.groupBy("group").agg(F.max("open").alias("any"), F.count("*").alias("n")).where("any AND n > 1")
-    return members.join(groups.select("group"), "group", "left_semi")
+    members = written(members.join(groups.select("group"), "group", "left_semi").join(sizes, "id"), "near-members")
+    near = F.explode(F.array(*[F.col("size_class") + d for d in (-1, 0, 1)])).alias("size_class")
+    sides = members.where("open").select("group", "size_class", "id", F.lit(True).alias("seeks")).unionByName(
+        members.select("group", near, "id", F.lit(False).alias("seeks"))
+    )
+    # The largest sets that a tile of this class can hold.
+    widest = F.pow(F.lit(factor), F.col("size_class") + 2)
+    block = F.greatest(F.lit(1.0), F.least(F.lit(float(BLOCK_TEXTS)), BLOCK_SHINGLES / widest))
+    blocks = lambda side: F.ceil(F.count_if(side) / F.first(block)).cast("int")
+    seeks = F.col("seeks")
+    cells = sides.groupBy("group", "size_class").agg(blocks(seeks).alias("rows"), blocks(~seeks).alias("columns"), F.count_if(~seeks).alias("n"))
+    cells = written(cells.where("rows > 0 AND n > 1").drop("n"), "near-cells")
+    own = F.pmod(F.xxhash64("id"), F.when(seeks, F.col("rows")).otherwise(F.col("columns"))).cast("int")
+    met = F.explode(F.sequence(F.lit(0), F.when(seeks, F.col("columns")).otherwise(F.col("rows")) - 1))
+    placed = sides.join(cells, ["group", "size_class"]).select("group", "size_class", "id", "seeks", own.alias("own"), met.alias("met"))
+    tile = ["group", "size_class", F.when(seeks, F.col("own")).otherwise(F.col("met")).alias("row"), F.when(seeks, F.col("met")).otherwise(F.col("own")).alias("column")]
+    tiles = written(placed.select(*tile, "id", "seeks"), "near-tiles").join(sets, "id")
+    return written(tiles.groupBy("group", "size_class", "row", "column").applyInArrow(_tile_links, "center long, id long"), "near-tile-links")
+
+
+def _tile_links(tile: pa.Table) -> pa.Table:
+    """Links that join the similar members of a tile: each with the smallest id it is joined to."""
+    ids, seeks = tile.column("id").to_numpy(), tile.column("seeks").to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]
+    rows, columns = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+    sizes = np.array([len(x) for x in sets])
+    shared = shared_counts([sets[i] for i in rows], [sets[i] for i in columns])
+    similar = shared / (sizes[rows][:, None] + sizes[columns] - shared) >= SIMILARITY
+    a, b = np.nonzero(similar & (ids[rows][:, None] != ids[columns]))
+    a, b = ids[rows[a]], ids[columns[b]]
+    known, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    lowest, before = np.arange(len(known)), None
+    while not np.array_equal(lowest, before):
+        before = lowest.copy()
+        np.minimum.at(lowest, a, before[b])
+        np.minimum.at(lowest, b, before[a])
+        lowest = lowest[lowest]
+    joined = lowest != np.arange(len(known))
+    return pa.table({"center": known[lowest[joined]], "id": known[joined]}, pa.schema([("center", pa.int64()), ("id", pa.int64())]))
+
+
+def shared_counts(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``rows`` shares with each set of ``columns``.
+
+    Values in many sets are counted by products of 0/1 matrices, those in few sets pair by pair.
+    """
+    a, b = np.concatenate(rows), np.concatenate(columns)
+    row, column = np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.repeat(np.arange(len(columns)), [len(x) for x in columns])
+    common = np.intersect1d(a, b)
+    shared = np.zeros((len(rows), len(columns)))
+    if not len(common):
+        return shared
+
+    def places(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The owners of each common value, value by value, where they start, and how many they are."""
+        at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        found = common[at] == values
+        at, owner = at[found], owner[found]
+        counts = np.bincount(at, minlength=len(common))
+        return owner[np.argsort(at, kind="stable")], np.cumsum(counts) - counts, counts
+
+    row, row_start, in_rows = places(a, row)
+    column, column_start, in_columns = places(b, column)
+    pairs = in_rows * in_columns
+    frequent = pairs * 400 > shared.size  # from here on a matrix column is cheaper
+    for start in range(0, np.count_nonzero(frequent), COLUMNS):
+        values = np.flatnonzero(frequent)[start : start + COLUMNS]
+        shared += _marks(row, row_start, in_rows, values, len(rows)) @ _marks(column, column_start, in_columns, values, len(columns)).T
+    rare = np.flatnonzero(~frequent)
+    for values in np.split(rare, np.flatnonzero(np.diff(np.cumsum(pairs[rare]) >> 22)) + 1):
+        nth = _counted(pairs[values])
+        value = np.repeat(values, pairs[values])
+        cell = row[row_start[value] + nth // in_columns[value]] * len(columns) + column[column_start[value] + nth % in_columns[value]]
+        shared += np.bincount(cell, minlength=shared.size).reshape(shared.shape)
+    return shared
+
+
+def _counted(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... up to each count in turn."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _marks(owner: np.ndarray, start: np.ndarray, counts: np.ndarray, values: np.ndarray, sets: int) -> np.ndarray:
+    """A 0/1 matrix of which sets have which of ``values``."""
+    marks = np.zeros((sets, len(values)), np.float32)
+    marks[owner[np.repeat(start[values], counts[values]) + _counted(counts[values])], np.repeat(np.arange(len(values)), counts[values])] = 1
+    return marks
 
 
 def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
