@@ -37,9 +37,9 @@ SIMILARITY = 0.8
 #: Bands and registers per band: of pairs at the threshold, one in 14,000 meets in no bucket.
 BANDS, ROWS = 24, 5
 #: A block of a tile has about so many members, or fewer with so many shingles in all.
-BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 21
 #: Columns of the 0/1 matrices that are multiplied at once.
-COLUMNS = 4096
+COLUMNS = 2048
 #: The low bits of a register name its shingle, the bits above hold the arrival time.
 NAME = np.uint64((1 << 24) - 1)
 

@@ -35,7 +35,7 @@ _CLASSES = {
 
 
 def _measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shares of kinds of characters, of repeated symbols, and the logarithm of the length."""
+    """Put shares of kinds of characters, of repeated symbols, and the logarithm of the length in place of the text."""
     kinds = [np.array(flags) for flags in _CLASSES.values()]
     for rows in slices(batches):
         parts = [t.as_buffer() for t in rows.column("text")]
@@ -46,22 +46,31 @@ def _measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [share(kind[data]) for kind in kinds]
         repeated = np.append(data[1:] == data[:-1], False) & np.array(_CLASSES["symbol"])[data]
         features = np.column_stack([*columns, share(repeated), np.log1p(sizes) / 10])
+        others = [name for name in rows.schema.names if name != "text"]
         yield pa.RecordBatch.from_arrays(
-            [rows.column("id"), pa.array(list(features), pa.list_(pa.float64()))], names=["id", "features"]
+            [*map(rows.column, others), pa.array(list(features), pa.list_(pa.float64()))], names=[*others, "features"]
         )
 
 
-def text_features(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, features) per document; an empty or NULL text has no characters of any kind."""
-    rows = documents.select(F.col(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
-    return rows.mapInArrow(_measured, "id long, features array<double>").select("id", array_to_vector("features").alias("features"))
+def text_features(texts: DataFrame) -> DataFrame:
+    """The rows with a vector ``features`` in place of ``text``; an empty text has no characters of any kind."""
+    others = texts.drop("text")
+    schema = others.withColumn("features", F.array(F.lit(0.0))).schema
+    return texts.mapInArrow(_measured, schema).select(*others.columns, array_to_vector("features").alias("features"))
 
 
-def fit_quality(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> LogisticRegressionModel:
-    """Fit on a bounded sample of rows with a 0/1 label; rows without one are left out."""
-    rows = written(labelled.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), text_of(text).alias("text"), F.col(label).cast("double").alias("label")), "quality-sample")
-    features = text_features(rows, "id").join(rows.select("id", "label"), "id")
-    return LogisticRegression(regParam=1e-4, maxIter=50).fit(features.select("features", "label"))
+def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> LogisticRegressionModel | float:
+    """Fit on a bounded sample of rows with a 0/1 label; rows without one are left out.
+
+    Labels of one kind give that label as the score of every text, and no labels 0.5.
+    """
+    rows = written(labelled.where(F.col(label).isNotNull()).select(text_of(text).alias("text"), F.col(label).cast("double").alias("label")), "quality-sample")
+    labels = rows.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
+    if labels["low"] is None:
+        return 0.5
+    if labels["low"] == labels["high"]:
+        return labels["low"]
+    return LogisticRegression(regParam=1e-4, maxIter=50).fit(text_features(rows))
 
 
 def _logit(p: Column) -> Column:
@@ -70,17 +79,19 @@ def _logit(p: Column) -> Column:
 
 
 def score_quality(
-    documents: DataFrame, model: LogisticRegressionModel, host: str, path: str, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame, model: LogisticRegressionModel | float, host: str, path: str, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Per document: its id, text_score, site_score (its path's rate), score and keep (score of 0.5 or more).
 
     NULL hosts are one host, and NULL paths one path of their host. A document's own evidence isn't
     counted twice: its site's rate leaves it out. Rows that repeat an id are documents of their own.
     """
-    text_scores = model.transform(text_features(documents, doc_id, text)).select("id", vector_to_array("probability")[1].alias("text_score"))
-    sites = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"))
-    name = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))  # NULL apart from the empty name
-    rows = text_scores.join(sites.distinct(), "id").withColumns({"host": name("host"), "path": name("path")})
+    name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))  # NULL apart from the empty name
+    rows = documents.select(F.col(doc_id).alias("id"), name(host).alias("host"), name(path).alias("path"), text_of(text).alias("text"))
+    if isinstance(model, float):
+        rows = rows.drop("text").withColumn("text_score", F.lit(model))
+    else:
+        rows = model.transform(text_features(rows)).select("id", "host", "path", vector_to_array("probability")[1].alias("text_score"))
     rows = written(rows, "quality-scores")
 
     paths = rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_score").alias("good"))
@@ -90,7 +101,7 @@ def score_quality(
         F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), F.count("*").alias("hosts"), F.sum(rate * rate * F.col("host_n")).alias("squares"), F.sum(1.0 / F.col("host_n")).alias("inverse")
     ).first()
     if not whole["n"]:
-        return rows.select(F.col("id").alias(doc_id), "text_score", F.lit(0.0).alias("site_score"), "text_score", F.lit(True).alias("keep"))
+        return rows.select(F.col("id").alias(doc_id), "text_score", F.lit(0.0).alias("site_score"), F.col("text_score").alias("score"), F.lit(True).alias("keep"))
     mean = min(max(whole["good"] / whole["n"], 1e-6), 1 - 1e-6)
     # Method of moments: what hosts differ by beyond the chance of their sizes sets the prior's strength.
     chance = mean * (1 - mean) * whole["hosts"] / whole["n"]

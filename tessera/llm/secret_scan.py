@@ -70,10 +70,10 @@ def _pieces(rule: Rule) -> Column:
 
 
 def _scan(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Run on each blob the rules named in its ``rules``; one ledger row per blob."""
+    """Run on each blob the rules named in its ``rules``; one ledger row per blob, also if rows repeat it."""
     empty = F.array().cast("array<struct<rule:string,gap:int,hit:int,valid:boolean>>")
     pieces = written(
-        blobs.select("blob", "rules", F.concat(*[F.coalesce(_pieces(r), empty) for r in rules]).alias("pieces")),
+        blobs.select("blob", "rules", F.concat(*[F.coalesce(_pieces(r), empty) for r in rules]).alias("pieces")).dropDuplicates(["blob"]),
         "secret-pieces",
     )
     in_text = Window.partitionBy("blob", "rule").orderBy("pos")
