@@ -17,6 +17,8 @@ from tessera.llm.queries import read, tokenizer_text
 
 #: A document is kept if its language knows at least this share of its trigrams.
 KNOWN_SHARE = 0.3
+#: Slots of the mix that are written together, at most 4 million words.
+STRETCH = 4096
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -43,18 +45,24 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares.
 
-    A document comes once for every slot that takes its first word.
+    A document comes once for every slot that takes its first word, in the order of the slots within each
+    stretch of them, so every part of the result is near the target shares. Documents without words go.
+    Of rows that repeat an id, each comes as often as the first of them.
     """
     mix, _, _ = mixing.mix_sources(docs)
-    copies = mix.where("first").groupBy(F.col("id").alias("mixed_id")).agg(F.count("*").cast("int").alias("mixed_copies"))
-    repeated = docs.join(written(copies, "mix-copies"), F.col("doc_id") == F.col("mixed_id"))
-    return repeated.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("mixed_copies"))).alias("mixed_copy")).drop("mixed_copy")
+    # A document is taken at most mixing.EPOCHS times, so these lists are short.
+    rows = mix.where("first").groupBy("id", "row").agg(F.collect_list("slot").alias("slots"))
+    taken = rows.groupBy(F.col("id").alias("mixed_id")).agg(F.min_by("slots", "row").alias("mixed_slots"))
+    # Both sides are sorted at every size: a corpus has too many documents to broadcast.
+    repeated = docs.join(written(taken, "mix-slots").hint("merge"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    placed = repeated.select(*[docs[c] for c in docs.columns], F.explode("mixed_slots").alias("mixed_slot"))
+    return placed.repartition(F.floor(F.col("mixed_slot") / STRETCH)).sortWithinPartitions("mixed_slot").drop("mixed_slot")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the corpus as token files and return where each document lies in them."""
+    """Write the corpus as token files, in the order it comes in, and return where each document lies in them."""
     path = f"{shared_folder(spark)}/corpus-tokens-{uuid.uuid4().hex}"
-    token_files.write_token_files(docs, path, tokenizer_text())
+    token_files.write_token_files(docs, path, tokenizer_text(), by_id=False)
     return token_files.token_index(spark, path)
 
 

@@ -103,17 +103,18 @@ def _schedule(targets: DataFrame, slots: int) -> DataFrame:
 def mix_sources(documents: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Schedule all documents: the mix, the documents' sizes and the sources' targets.
 
-    The mix has a row for each piece of a document in a slot: slot, id, at (the piece's first word in
-    its source's order), words, and first (the piece begins the document). Sizes have id, number and
-    size; number names the source in ``targets``. NULL sources are one source, the last. Documents
+    The mix has a row for each piece of a document in a slot: slot, row, id, at (the piece's first word in
+    its source's order), words, and first (the piece begins the document). Sizes have row, id, number
+    and size; row tells apart documents that repeat an id; number names the source in ``targets``. NULL sources are one source, the last. Documents
     without words are in no slot. Rows that repeat an id are documents of their own with equal ids.
     The order is by hash of id and size, so reruns agree.
     """
     counted = documents.select(F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"))
-    counted = written(counted, "mix-sizes")
+    # Written once, the number tells apart rows that repeat an id.
+    counted = written(counted.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
     targets = written(source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     names = targets.select("number", F.col("source").alias("named"), F.col("source_size"))
-    sizes = counted.join(names, counted["source"].eqNullSafe(names["named"])).select("id", "number", "size", "source_size")
+    sizes = counted.join(names, counted["source"].eqNullSafe(names["named"])).select("row", "id", "number", "size", "source_size")
 
     total = targets.agg(F.sum("source_size")).first()[0] or 0
     words = max(1, min(SLOT_WORDS, total // SLOTS))
@@ -121,10 +122,11 @@ def mix_sources(documents: DataFrame, doc_id: str = "doc_id", source: str = "sou
 
     shuffled = sizes.where("size > 0").withColumn("mixed", F.xxhash64("id", F.lit("mix")))
     shuffled = shuffled.withColumn("part", F.shiftrightunsigned("mixed", 54).cast("int"))
-    laid = _running(shuffled, ["number"], "part", ["mixed", "id", "size"], "size", "start")
+    laid = _running(shuffled, ["number"], "part", ["mixed", "id", "size", "row"], "size", "start")
     end = F.col("start") + F.col("size")
     blocks = F.sequence(F.floor(F.col("start") / words), F.floor((end - 1) / words))
-    pieces = laid.select("id", "number", "start", end.alias("end"), F.explode(blocks).alias("block")).select(
+    pieces = laid.select("row", "id", "number", "start", end.alias("end"), F.explode(blocks).alias("block")).select(
+        "row",
         "id",
         "number",
         "block",
@@ -139,15 +141,15 @@ def mix_sources(documents: DataFrame, doc_id: str = "doc_id", source: str = "sou
         .where(F.col("rank") < number_of_blocks * EPOCHS)
         .select("slot", "number", F.pmod("rank", number_of_blocks).alias("block"))
     )
-    return taken.join(pieces, ["number", "block"]).select("slot", "id", "at", "words", "first"), sizes.select("id", "number", "size"), targets
+    return taken.join(pieces, ["number", "block"]).select("slot", "row", "id", "at", "words", "first"), sizes.select("row", "id", "number", "size"), targets
 
 
 def mixing_report(documents: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """Per document: its size in words, its source's size and target, and the words that the mix takes of it."""
     mix, sizes, targets = mix_sources(documents, doc_id, source, text)
-    taken = mix.groupBy("id").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     return (
-        sizes.join(taken, "id", "left")
+        sizes.join(taken, "row", "left")
         .join(targets, "number")
         .select(F.col("id").alias(doc_id), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )

@@ -1,9 +1,9 @@
-"""Token files: documents as token ids, Simple-8b coded, in ascending order of document id.
+"""Token files: documents as token ids, Simple-8b coded, in ascending order of document id or as given.
 
 A token file set is a Parquet folder with one row per document: ``doc_id``, ``n_tokens``, ``part``
-(the writing task, numbered in id order), ``blocks`` (the first word of each block of 256 ids) and
-``words`` (little-endian 64-bit words, see ``simple8b``). Files and rows within them ascend by id, so
-reading them in name order gives one long stream of ids; any block can be decoded on its own.
+(the writing task), ``place`` (the row's number within its part), ``blocks`` (the first word of each block of 256 ids) and
+``words`` (little-endian 64-bit words, see ``simple8b``). Ordered by part and
+place, the rows are one long stream of ids; any block can be decoded on its own.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from tessera.llm import simple8b
 from tessera.llm.common import slices, strings, text_of, written
 
 END_ID = 0
-#: Pieces of text that a worker remembers the ids of.
-CACHED_PIECES = 500_000
+#: Memory for the pieces of text that a worker remembers the ids of, and what a piece takes besides its text.
+CACHE_BYTES, PIECE_BYTES = 1 << 26, 150
 _ASCII_WORD = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 _ASCII_MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 #: White space beyond ASCII, as a class for a regular expression.
@@ -79,11 +79,10 @@ class PieceEncoder:
         self.index: dict[str, int] = defaultdict(count().__next__)  # numbers pieces as they are first met
         self.ids = np.zeros(0, np.uint32)
         self.stops = np.zeros(1, np.int64)
+        self.held = 0
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text followed by ``end_id``, and the number of ids of each text."""
-        if len(self.index) > CACHED_PIECES:
-            self.forget()
         pieces, counts = cut(texts, self.special)
         pieces = pieces.dictionary_encode()
         distinct = strings(pieces.dictionary)
@@ -101,7 +100,11 @@ class PieceEncoder:
         total = np.concatenate(([0], np.cumsum(size)))
         lengths = np.diff(total[np.concatenate(([0], np.cumsum(counts)))])
         gather = np.arange(total[-1]) + np.repeat(self.stops[flat] - total[:-1], size)
-        return np.insert(self.ids[gather], np.cumsum(lengths), end_id), lengths + 1
+        ids = np.insert(self.ids[gather], np.cumsum(lengths), end_id)
+        self.held += sum(map(len, new)) + PIECE_BYTES * len(new)
+        if self.held > CACHE_BYTES:
+            self.forget()
+        return ids, lengths + 1
 
 
 @lru_cache(maxsize=1)
@@ -111,16 +114,17 @@ def piece_encoder(spec: str) -> PieceEncoder:
 
 
 def write_token_files(
-    documents: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID
+    documents: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID, by_id: bool = True
 ) -> None:
     """Encode whole texts and write them as token files to the new folder ``path``.
 
     ``tokenizer`` is the JSON text of a byte-level BPE tokenizer. Each document ends with ``end_id``;
-    an empty or NULL text is that id alone. Rows that repeat an id follow each other.
+    an empty or NULL text is that id alone. Documents are in order of id, and those that repeat an id in
+    order of text; with ``by_id`` False they stay in the order of ``documents``, which saves a shuffle.
     """
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer)
+        encoder, place = piece_encoder(tokenizer), 0
         for rows in slices(batches):
             ids, lengths = encoder.encode(rows.column("text"), end_id)
             words, offsets = simple8b.encode(ids, lengths)
@@ -132,18 +136,20 @@ def write_token_files(
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id"),
+                    pa.array(np.arange(place, place + rows.num_rows)),
                     pa.array(lengths, pa.int64()),
                     pa.array([offsets[a:b] - offsets[a] for a, b in zip(block_starts, block_stops)], pa.list_(pa.int32())),
                     pa.array([raw[8 * a : 8 * b] for a, b in zip(first, last)], pa.binary()),
                 ],
-                names=["doc_id", "n_tokens", "blocks", "words"],
+                names=["doc_id", "place", "n_tokens", "blocks", "words"],
             )
+            place += rows.num_rows
 
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    if by_id:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     (
-        rows.repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(encoded, "doc_id long, n_tokens long, blocks array<int>, words binary")
+        rows.mapInArrow(encoded, "doc_id long, place long, n_tokens long, blocks array<int>, words binary")
         .withColumn("part", F.spark_partition_id())
         .write.parquet(path)
     )
@@ -163,15 +169,15 @@ def _stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a token file set with their ids: doc_id, part and ids (array<long>)."""
+    """Documents of a token file set with their ids: doc_id, part, place and ids (array<long>)."""
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, stops = _stream(batch)
             lists = pa.ListArray.from_arrays(pa.array([0, *stops], pa.int32()), pa.array(ids.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), lists], names=["doc_id", "part", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), batch.column("place"), lists], names=["doc_id", "part", "place", "ids"])
 
-    return spark.read.parquet(path).mapInArrow(decoded, "doc_id long, part int, ids array<long>")
+    return spark.read.parquet(path).mapInArrow(decoded, "doc_id long, part int, place long, ids array<long>")
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -190,16 +196,16 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 raw, starts = ids.astype("<u4").tobytes(), np.concatenate(([0], stops[:-1]))
                 crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(starts, stops)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("part"), pa.array(stops - starts, pa.int64()), pa.array(crc, pa.int64())],
-                    names=["doc_id", "part", "n_tokens", "ids_crc32"],
+                    [batch.column("doc_id"), batch.column("part"), batch.column("place"), pa.array(stops - starts, pa.int64()), pa.array(crc, pa.int64())],
+                    names=["doc_id", "part", "place", "n_tokens", "ids_crc32"],
                 )
 
     rows = written(
-        spark.read.parquet(path).mapInArrow(checked, "doc_id long, part int, n_tokens long, ids_crc32 long"), "token-index"
+        spark.read.parquet(path).mapInArrow(checked, "doc_id long, part int, place long, n_tokens long, ids_crc32 long"), "token-index"
     )
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     offsets = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("offset"))
-    before = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumn("before", F.coalesce(before, F.lit(0))).join(offsets, "part").select(
         "doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
     )
