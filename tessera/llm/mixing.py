@@ -1,13 +1,16 @@
 """Mix sources to target weights by a low-discrepancy schedule, with DataFrame operations only.
 
-Training slots hold equally many words. Slot n is the golden-ratio point frac(n * phi); its place among
-the sources' cumulative shares names the source that fills it, so every stretch of the mix, not just
-the whole, is near the target shares. Each source's documents are shuffled, laid end to end and cut
-into blocks as long as a slot; the k-th slot of a source takes its k-th block, starting over at the end.
+Slot n is the golden-ratio point frac(n * phi); its place among the sources' cumulative shares of slots
+names the source that fills it, so every stretch of the mix, not just the whole, is near the target
+shares. Each source's documents are shuffled, laid end to end and cut into blocks of equally many words;
+the k-th slot of a source takes its k-th block, starting over at the end. A small source has shorter
+blocks and more slots for its words, so it reaches its target however large the rest of the corpus is.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +20,16 @@ from tessera.llm.common import text_of, written
 WEIGHTS = (1, 2, 3)
 #: No document is taken more often than this.
 EPOCHS = 3
-#: A slot holds at most so many words; fewer in small corpora, to have at least ``SLOTS`` slots.
+#: Words in a block; fewer in sources that would have less than ``SOURCE_BLOCKS`` such blocks.
 SLOT_WORDS = 1024
-SLOTS = 1 << 20
+SOURCE_BLOCKS = 1 << 14
 #: Running sums over a source or the schedule are taken in parts: by hash, and by stretches of slots.
 PARTS = 1024
 STRETCH = 1 << 16
 #: Cells of the unit interval by which points find their source.
 CELLS = 4096
-GOLDEN = 0.6180339887498949
+#: Two successive Fibonacci numbers: their quotient is the golden ratio, and whole numbers keep billions of points apart.
+STEP, POINTS = 365435296162, 591286729879
 
 
 def word_count(text: str = "text") -> Column:
@@ -78,11 +82,19 @@ def _running(frame: DataFrame, keys: list[str], part: str, order: list[str], val
     )
 
 
-def _schedule(targets: DataFrame, slots: int) -> DataFrame:
+def _golden_point(number: str) -> Column:
+    """frac(number * phi), for numbers below 2**43. The number is multiplied in two parts to stay within 64 bits."""
+    low, high = F.col(number).bitwiseAND(F.lit((1 << 20) - 1)), F.shiftright(number, 20)
+    return F.pmod(low * F.lit(STEP) + high * F.lit((STEP << 20) % POINTS), F.lit(POINTS)) / F.lit(POINTS)
+
+
+def _schedule(targets: DataFrame) -> DataFrame:
     """(slot, number, rank): the source of every slot, and how many slots that source had before."""
     spark = targets.sparkSession
-    total = F.sum("target").over(Window.partitionBy())
-    upto = F.sum("target").over(Window.orderBy("number"))
+    needed = F.sum(F.col("target") / F.col("block_words"))
+    slots = math.ceil(targets.agg(needed).first()[0] or 0)
+    total = needed.over(Window.partitionBy())
+    upto = needed.over(Window.orderBy("number"))
     edges = targets.select("number", F.try_divide(upto, total).alias("high"))
     before = F.lag("high", 1, 0.0).over(Window.orderBy("number"))
     last = F.lead("number").over(Window.orderBy("number")).isNull()
@@ -90,7 +102,7 @@ def _schedule(targets: DataFrame, slots: int) -> DataFrame:
     ranges = shares.where("high > low").select(
         "number", "low", "high", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))).alias("cell")
     )
-    points = spark.range(slots).select(F.col("id").alias("slot"), F.pmod(F.col("id") * F.lit(GOLDEN), F.lit(1.0)).alias("point"))
+    points = spark.range(slots).select(F.col("id").alias("slot"), _golden_point("id").alias("point"))
     placed = (
         points.withColumn("cell", F.floor(F.col("point") * CELLS))
         .join(written(ranges, "mix-ranges"), "cell")
@@ -112,20 +124,18 @@ def mix_sources(documents: DataFrame, doc_id: str = "doc_id", source: str = "sou
     counted = documents.select(F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"))
     # Written once, the number tells apart rows that repeat an id.
     counted = written(counted.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
-    targets = written(source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
-    names = targets.select("number", F.col("source").alias("named"), F.col("source_size"))
-    sizes = counted.join(names, counted["source"].eqNullSafe(names["named"])).select("row", "id", "number", "size", "source_size")
-
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    words = max(1, min(SLOT_WORDS, total // SLOTS))
-    slots = -(-total // words)
+    block_words = F.greatest(F.lit(1), F.least(F.lit(SLOT_WORDS), F.floor(F.col("source_size") / SOURCE_BLOCKS)))
+    targets = source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size"))).withColumn("block_words", block_words)
+    targets = written(targets, "mix-targets")
+    names = targets.select("number", F.col("source").alias("named"), "block_words")
+    sizes = counted.join(names, counted["source"].eqNullSafe(names["named"])).select("row", "id", "number", "size", "block_words")
 
     shuffled = sizes.where("size > 0").withColumn("mixed", F.xxhash64("id", F.lit("mix")))
     shuffled = shuffled.withColumn("part", F.shiftrightunsigned("mixed", 54).cast("int"))
     laid = _running(shuffled, ["number"], "part", ["mixed", "id", "size", "row"], "size", "start")
-    end = F.col("start") + F.col("size")
+    end, words = F.col("start") + F.col("size"), F.col("block_words")
     blocks = F.sequence(F.floor(F.col("start") / words), F.floor((end - 1) / words))
-    pieces = laid.select("row", "id", "number", "start", end.alias("end"), F.explode(blocks).alias("block")).select(
+    pieces = laid.select("row", "id", "number", "start", end.alias("end"), "block_words", F.explode(blocks).alias("block")).select(
         "row",
         "id",
         "number",
@@ -136,8 +146,8 @@ def mix_sources(documents: DataFrame, doc_id: str = "doc_id", source: str = "sou
     )
     number_of_blocks = F.ceil(F.col("source_size") / words)
     taken = (
-        _schedule(targets, slots)
-        .join(targets.select("number", "source_size"), "number")
+        _schedule(targets)
+        .join(targets.select("number", "source_size", "block_words"), "number")
         .where(F.col("rank") < number_of_blocks * EPOCHS)
         .select("slot", "number", F.pmod("rank", number_of_blocks).alias("block"))
     )

@@ -10,7 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Bytes that are hashed at once; a longer word counts as several.
+#: Bytes that are hashed at once; a longer word is hashed in pieces that are then put together.
 WINDOW = 1 << 19
 #: Which bytes of UTF-8 are part of words.
 PRINTED = np.arange(256) > 32
@@ -42,6 +42,7 @@ def hash_words(texts: list[str], letters: np.ndarray = PRINTED) -> tuple[np.ndar
     edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
     edges = np.concatenate(([0], edges)) if letter[0] else edges
     starts, stops = edges[::2], edges[1::2]
+    words = starts
     cuts = [np.arange(starts[i] + WINDOW, stops[i], WINDOW) for i in np.flatnonzero(stops - starts > WINDOW)]
     starts, stops = np.sort(np.concatenate([starts, *cuts])), np.sort(np.concatenate([stops, *cuts]))
     hashes = np.zeros(len(starts), np.uint64)
@@ -55,7 +56,13 @@ def hash_words(texts: list[str], letters: np.ndarray = PRINTED) -> tuple[np.ndar
         own = starts[at:upto] - low
         hashes[at:upto] = np.add.reduceat(terms, own) * inverse[own]
         at = upto
-    return mix(hashes), np.diff(np.searchsorted(starts, text_starts))
+    if cuts:
+        first = np.searchsorted(starts, words)
+        piece = np.arange(len(starts)) - np.repeat(first, np.diff(np.append(first, len(starts))))
+        window = int(powers[-1]) * int(powers[1])
+        scale = np.array([pow(window, k, 1 << 64) for k in range(piece.max() + 1)], np.uint64)
+        hashes = np.add.reduceat(hashes * scale[piece], first)
+    return mix(hashes), np.diff(np.searchsorted(words, text_starts))
 
 
 def hash_shingles(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
