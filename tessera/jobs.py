@@ -459,3 +459,17 @@ def observed_stop_times(spark, tables_dir):
 def route_headway_summary(spark, tables_dir):
     """Bunching check: minutes between consecutive vehicle arrivals per route, stop and hour."""
     return R.route_headway_summary(_reports(spark, tables_dir))
+
+
+def route_stop_map(spark, tables_dir):
+    """The stop list that the feed implies: each route's stops in driving order, with distance and place."""
+    from tessera.plans import routes
+
+    return routes.route_stop_map(_reports(spark, tables_dir))
+
+
+def position_repair(spark, tables_dir):
+    """Reports whose coordinates were exchanged or in millionths of a degree, put back on their route."""
+    from tessera.plans import routes
+
+    return routes.position_repair(_reports(spark, tables_dir), job_dir(spark, "position_repair", tables_dir))

@@ -1,8 +1,8 @@
 """Ordering operators: top-k, rank with ties, global gapless index and positional zip.
 
 None of them moves the whole table into one task: top-k plans as ``TakeOrderedAndProject``
-(each partition keeps its own k first), rank-limits plan a partial ``WindowGroupLimit`` before the
-single-partition window, and the global index numbers rows inside ranges and adds each range's
+(each partition keeps its own k first), ranks with ties are found on those k rows and joined back, and
+the global index numbers rows inside ranges and adds each range's
 offset from a table with one row per range.
 """
 
@@ -20,9 +20,15 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
 
 
 def top_k_with_ties(df: DataFrame, k: int, score: str, rank_col: str = "rank") -> DataFrame:
-    """Rows whose rank by descending score (1 + rows with a strictly greater score) is at most k."""
-    w = Window.orderBy(F.desc(score))
-    return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= k)
+    """Rows whose rank by descending score (1 + rows with a strictly greater score) is at most k.
+
+    Only the first k rows are ranked, in one task. All rows then take the rank of their score, so any
+    number of ties stays spread out. ``df`` is read twice; checkpoint it first if it is costly.
+    Rows with a NULL score have no rank.
+    """
+    first = top_k(df.select(score).where(F.col(score).isNotNull()), k, [F.desc(score)])
+    ranked = first.select(F.col(score).alias("_score"), F.rank().over(Window.orderBy(F.desc(score))).alias(rank_col)).distinct()
+    return df.join(F.broadcast(ranked), F.col(score) == F.col("_score")).drop("_score")
 
 
 def top_k_per_group(df: DataFrame, k: int, group: Sequence[str], order: Sequence[Column], pos_col: str = "pos") -> DataFrame:

@@ -43,6 +43,30 @@ def xor_checksum(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
+def exact_medians(df: DataFrame, by: Sequence[str], value: str, step: float) -> DataFrame:
+    """Per group the exact median of ``value``; of an even number of values, the mean of the middle two.
+
+    A group's values are counted in steps of width ``step`` first, and only the steps that hold its middle
+    are put in order. So a group with most of the rows is neither sorted nor held in memory by one task.
+    Rows with a NULL in ``by`` and values that are NULL or NaN don't count; groups without values have no row.
+    """
+    values = df.select(*by, F.col(value).cast("double").alias("_value")).dropna().where(~F.isnan("_value"))
+    counted = values.withColumn("_step", F.floor(F.col("_value") / step)).groupBy(*by, "_step", "_value").agg(F.count("*").alias("_n"))
+
+    steps = counted.groupBy(*by, "_step").agg(F.sum("_n").alias("_in_step"))
+    upto = F.sum("_in_step").over(Window.partitionBy(*by).orderBy("_step"))
+    total = F.sum("_in_step").over(Window.partitionBy(*by))
+    middle = steps.select(
+        *by, "_step", (upto - F.col("_in_step")).alias("_before"), upto.alias("_upto"),
+        F.floor((total + 1) / 2).alias("_low"), F.floor(total / 2 + 1).alias("_high"),
+    ).where("_before < _high AND _upto >= _low")
+
+    last = F.col("_before") + F.sum("_n").over(Window.partitionBy(*by, "_step").orderBy("_value"))
+    placed = counted.join(middle.drop("_upto"), [*by, "_step"]).withColumn("_last", last)
+    at = lambda rank: F.max(F.when((F.col(rank) <= F.col("_last")) & (F.col(rank) > F.col("_last") - F.col("_n")), F.col("_value")))
+    return placed.groupBy(*by).agg(((at("_low") + at("_high")) / 2).alias("median"))
+
+
 def rows_per_partition(df: DataFrame) -> DataFrame:
     """How the rows of a DataFrame spread over its current partitions: a physical skew report.
 

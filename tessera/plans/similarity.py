@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector
 
+from tessera.config import ensure_checkpoint_dir
 from tessera.functions.vectors import (
     elements_finite,
     has_non_finite_element,
@@ -46,7 +47,8 @@ def similar_pairs_by_join(vectors: DataFrame, threshold: float = 0.5, k: int = 1
 
 def similar_pairs_with_ties(vectors: DataFrame, threshold: float = 0.5, k: int = 100) -> DataFrame:
     """Every pair above ``threshold`` whose rank by descending score is at most k."""
-    candidates = scored_pairs(vectors, threshold=threshold, k=k, ties=True)
+    ensure_checkpoint_dir(vectors.sparkSession)
+    candidates = scored_pairs(vectors, threshold=threshold, k=k, ties=True).checkpoint()
     return top_k_with_ties(candidates, k, "score").select("id", "id2", "score", F.col("rank").cast("int"))
 
 
