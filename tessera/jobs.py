@@ -134,6 +134,13 @@ def label_model(spark, tables_dir):
     return labels.label_vectors(tables.vectors(spark, tables_dir), job_dir(spark, "label_model", tables_dir))
 
 
+def vector_clusters(spark, tables_dir):
+    """All embeddings in ten groups of similar ones per length, found without labels; also stores the groups."""
+    from tessera.plans import clusters
+
+    return clusters.vector_clusters(tables.vectors(spark, tables_dir), job_dir(spark, "vector_clusters", tables_dir))
+
+
 def reupload_changes(spark, tables_dir):
     """Vector ids sent more than once, and whether the resent embeddings changed."""
     return S.reupload_changes(tables.vectors(spark, tables_dir))
