@@ -4,8 +4,9 @@ Every item is compared with windows of its own number of words. A window can rea
 if it shares a run of five words with the item, so windows are laid where such a run puts the item's
 start. Each window gets a 64-bit SimHash of its words. The fingerprints are cut into ``RADIUS + 1``
 blocks: two that differ in at most ``RADIUS`` bits agree on some block, so a join on blocks finds every
-item within the radius. The pairs found are then measured exactly, by the weighted Jaccard similarity of
-their five-word shingles.
+window within the radius. Blocks this short are shared by most fingerprints, so a window is only joined
+with the items that it shares a run with. The pairs found are then measured exactly, by the weighted
+Jaccard similarity of their five-word shingles.
 """
 
 from __future__ import annotations
@@ -55,12 +56,12 @@ def _blocks(fingerprint: str) -> Column:
 
 
 def _windows(documents: DataFrame, anchors: DataFrame) -> DataFrame:
-    """(id, start, size): where items may lie in documents, by the runs of five words they share."""
+    """(id, start, size, item): where each item may lie in documents, by the runs of five words they share."""
     words = documents.select("id", words_of("text").alias("words"))
     runs = words.select("id", F.posexplode(_shingles("words")).alias("at", "shingle"))
     return (
         runs.join(F.broadcast(anchors), "shingle")
-        .select("id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size")
+        .select("id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size", "item")
         .distinct()
     )
 
@@ -79,7 +80,7 @@ def benchmark_passages(
     items = items.where(F.size("words") >= SHINGLE_WORDS).withColumn("size", F.size("words"))
     items = written(with_fingerprint(items), "benchmark-items")
     anchors = written(
-        items.select("size", F.posexplode(_shingles("words")).alias("offset", "shingle")).distinct(), "benchmark-anchors"
+        items.select("item", "size", F.posexplode(_shingles("words")).alias("offset", "shingle")).distinct(), "benchmark-anchors"
     )
     rounds = -(-anchors.count() // BROADCAST_SHINGLES) or 1
     found = _windows(source, anchors.where(F.pmod("shingle", F.lit(rounds)) == 0))
@@ -94,8 +95,9 @@ def benchmark_passages(
     windows = written(with_fingerprint(windows), "benchmark-fingerprints")
 
     near = (
-        windows.select("id", "start", "size", "fingerprint", F.explode(_blocks("fingerprint")).alias("b"))
-        .join(items.select("item", "size", F.col("fingerprint").alias("wanted"), F.explode(_blocks("fingerprint")).alias("b")), ["size", "b"])
+        places.join(windows.select("id", "start", "size", "fingerprint"), ["id", "start", "size"])
+        .select("id", "start", "size", "item", "fingerprint", F.explode(_blocks("fingerprint")).alias("b"))
+        .join(items.select("item", "size", F.col("fingerprint").alias("wanted"), F.explode(_blocks("fingerprint")).alias("b")), ["item", "size", "b"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= RADIUS)
         .select("id", "start", "size", "item")
         .distinct()
