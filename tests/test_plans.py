@@ -19,9 +19,10 @@ def test_top_pairs_plan_as_take_ordered(spark, sf001):
     assert "TakeOrderedAndProject" in p and "FlatMapGroupsInPandas" in p
 
 
-def test_rank_limit_runs_partially_before_the_shuffle(spark, sf001):
+def test_only_the_first_rows_reach_the_single_ranking_task(spark, sf001):
     p = S.similar_pairs_with_ties(tables.vectors(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
-    assert "WindowGroupLimit" in p
+    # Plans print from the top, so the limit below the window comes after it.
+    assert p.count("Window [") == 1 and "GlobalLimit 100" in p.split("Window [")[1]
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
