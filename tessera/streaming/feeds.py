@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +27,14 @@ from tessera.sources.sinks import replace_partitions
 from tessera.sources.tables import POSITION_REPORTS, REPORT_COLUMNS, REPORT_LINES
 
 
-def _stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+#: Size of the files that a batch takes. Many small files make few batches, and a long feed makes batches no larger.
+BATCH_BYTES = 1 << 27
+
+
+def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """Files as they arrive, ``files_per_batch`` at a time, or up to ``BATCH_BYTES`` of them when that is None."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_dir)
 
 
 def _run(writer, checkpoint: str, state_partitions: int | None = None) -> None:
@@ -57,19 +64,23 @@ def _run(writer, checkpoint: str, state_partitions: int | None = None) -> None:
 # ---------------------------------------------------------------------------------------------
 
 
-def load_feed_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:
+def load_feed_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Parse arriving raw feed files into the reports table, quarantining rejected lines."""
     reports_path = os.path.join(out_dir, "reports")
     quarantine_path = os.path.join(out_dir, "quarantine")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed_lines(distinct_lines(batch))
-        data = parsed.where(F.col("kind") == "data").select(*REPORT_COLUMNS)
-        replace_partitions(etl.with_buckets(data).select(*etl.CLEAN_COLUMNS), reports_path, ["source_file"])
-        rejects = parsed.where(F.col("kind") == "reject").select("source_file", "line_no", "line", "reason")
-        replace_partitions(rejects, quarantine_path, ["source_file"])
-
-    lines = _stream(spark, source_dir, REPORT_LINES, files_per_batch)
+        # Parsed once and kept (memory, spilling to disk) for both writes.
+        parsed = parse_feed_lines(distinct_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            data = parsed.where(F.col("kind") == "data").select(*REPORT_COLUMNS)
+            replace_partitions(etl.with_buckets(data).select(*etl.CLEAN_COLUMNS), reports_path, ["source_file"])
+            rejects = parsed.where(F.col("kind") == "reject").select("source_file", "line_no", "line", "reason")
+            replace_partitions(rejects, quarantine_path, ["source_file"])
+        finally:
+            parsed.unpersist()
+
+    lines = file_stream(spark, source_dir, REPORT_LINES, files_per_batch)
     _run(lines.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
     return etl.read_reports_table(spark, reports_path)
 
@@ -102,7 +113,7 @@ def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_b
     micro-batch bounds how many copies of one report a task sees at once.
     """
     table = os.path.join(out_dir, "reports")
-    rows = _stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
+    rows = file_stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
     # Pandas cannot tell NaN from NULL, so doubles cross into Python as their exact text form.
     doubles = [f.name for f in POSITION_REPORTS.fields if isinstance(f.dataType, T.DoubleType)]
     as_text = T.StructType(
@@ -190,7 +201,7 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
         )
         replace_partitions(counts.select(*_COUNTS.fieldNames()), counts_path, ["report_hour"])
 
-    reports = _stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
+    reports = file_stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
     _run(reports.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
     counts = etl.read_or_empty(spark, counts_path, _COUNTS)
     return counts.select("route_id", "report_hour", "reports", "vehicles")
@@ -222,7 +233,7 @@ def hourly_counts_with_watermark(
     def path(v: int) -> str:
         return os.path.join(versions, f"v={v:012d}")
 
-    rows = _stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
+    rows = file_stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
     # Event time is the wall-clock time read as UTC, so windows never shift with the session zone.
     timed = rows.where(clean_position() & F.col("time_received").isNotNull()).withColumn(
         "event_time", F.timestamp_micros(epoch_micros("time_received"))
@@ -276,7 +287,7 @@ def last_position_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
         )
         etl.merge_positions(previous, batch).write.mode("overwrite").parquet(path(batch_id))
 
-    reports = _stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
+    reports = file_stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
     _run(reports.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
     if not etl.path_exists(spark, versions):
         return spark.createDataFrame([], etl.POSITIONS)

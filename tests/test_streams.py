@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from tessera.plans import reports as R
 from tessera.sources import tables
-from tessera.streaming import feeds
+from tessera.streaming import feeds, requests
 
 
 def _arrive(spark, reports, names, folder, start):
@@ -56,3 +56,13 @@ def test_times_a_microsecond_apart_are_two_reports(spark, feed):
     report = feed[0].where("time_received IS NOT NULL").limit(1)
     moved = report.withColumn("time_received", F.col("time_received") + F.expr("INTERVAL '0.000001' SECOND"))
     assert report.unionByName(moved).select(feeds.report_fingerprint()).distinct().count() == 2
+
+
+@pytest.mark.parametrize("stream, table", [
+    (feeds.load_feed_stream, tables.report_lines),
+])
+def test_many_small_files_make_one_batch(spark, sf001, stream, table):
+    folder, out = tempfile.mkdtemp(prefix="incoming-"), tempfile.mkdtemp(prefix="stream-out-")
+    table(spark, sf001).limit(40).repartition(6).write.mode("overwrite").parquet(folder)
+    stream(spark, folder, out)
+    assert [f for f in os.listdir(os.path.join(out, "_checkpoint", "commits")) if f.isdigit()] == ["0"]
