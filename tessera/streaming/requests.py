@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans import relay, uploads
 from tessera.plans.etl import path_exists
 from tessera.sources.tables import RESULT_POSTS, VECTOR_FILES
-from tessera.streaming.feeds import _run
+from tessera.streaming.feeds import _run, file_stream
 
 
 def relay_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:
@@ -31,13 +31,13 @@ def relay_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_b
     return relay.read_snapshots(spark, out_dir)
 
 
-def upload_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:
+def upload_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Score each arriving upload file and publish its result document; returns the stored pairs."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         uploads.serve_uploads(batch, out_dir)
 
-    files = spark.readStream.schema(VECTOR_FILES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    files = file_stream(spark, source_dir, VECTOR_FILES, files_per_batch)
     _run(files.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
     if not path_exists(spark, os.path.join(out_dir, "pairs")):
         return spark.createDataFrame([], uploads.STORED_PAIRS).select("upload_id", "id", "id2", "score", "pos")
