@@ -166,7 +166,7 @@ def report_fingerprint() -> F.Column:
     return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
-def hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:
+def hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Distinct reports and vehicles per route and hour, updated after every batch.
 
     Distinct reports are stored per hour, each under the batch that first saw it; a batch adds the
@@ -185,6 +185,14 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
             report_fingerprint().alias("report_key"),
             hour_bucket().alias("report_hour"),
         ).dropDuplicates(["report_key", "report_hour"])
+        # Worked out once and kept (memory, spilling to disk) for the list of hours and the new keys.
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store(new, batch_id)
+        finally:
+            new.unpersist()
+
+    def store(new: DataFrame, batch_id: int) -> None:
         # The hours a batch touches are few (a feed file spans about a day); only they are recounted.
         touched = [r["report_hour"] for r in new.select("report_hour").distinct().collect()]
         if not touched:
