@@ -276,7 +276,7 @@ def hourly_counts_with_watermark(
 # ---------------------------------------------------------------------------------------------
 
 
-def last_position_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:
+def last_position_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Upsert each batch's latest clean report per vehicle into a table keyed by vehicle.
 
     Batch n reads version n - 1 of the table and writes version n, so a replayed batch rewrites
