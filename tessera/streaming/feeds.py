@@ -233,8 +233,9 @@ def hourly_counts_with_watermark(
     Reports older than the watermark (the latest time seen minus ``lateness``) are dropped, so an
     hour is closed once the watermark passes its end; repeats within the limit count once. Counts
     are emitted in update mode and upserted per (route, hour) into a table versioned by batch, so
-    hours still open when the input ends are stored too. Vehicles are an approximate distinct
-    count, the only distinct count a streaming aggregation keeps.
+    hours still open when the input ends are stored too. The watermark moves on between batches, so
+    ``files_per_batch`` should be the files that arrive within hours, not days. Vehicles are an approximate distinct
+    count, whose sketch stays small while an hour has few of them.
     """
     versions = os.path.join(out_dir, "versions")
 
@@ -248,7 +249,7 @@ def hourly_counts_with_watermark(
     )
     once = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(REPORT_IDENTITY)
     counts = once.groupBy(F.window("event_time", "1 hour").alias("w"), F.col("inferred_route_id").alias("route_id")).agg(
-        F.count(F.lit(1)).alias("reports"), F.approx_count_distinct("vehicle_id", 0.01).alias("vehicles")
+        F.count(F.lit(1)).alias("reports"), F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_id", 14)).alias("vehicles")
     )
     updates = counts.select(
         "route_id", hour_text_from_micros(F.unix_micros(F.col("w.start"))).alias("report_hour"), "reports", "vehicles"
@@ -261,8 +262,13 @@ def hourly_counts_with_watermark(
             else spark.createDataFrame([], _HOURLY)
         )
         keys = ["route_id", "report_hour"]
-        kept = previous.join(batch.select(*keys), [previous[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-        kept.unionByName(batch.select(*_HOURLY.fieldNames())).write.mode("overwrite").parquet(path(batch_id))
+        # Kept, since each use of the batch would run its aggregation and its state anew.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept = previous.join(batch.select(*keys), [previous[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
+            kept.unionByName(batch.select(*_HOURLY.fieldNames())).write.mode("overwrite").parquet(path(batch_id))
+        finally:
+            batch.unpersist()
 
     _run(updates.writeStream.outputMode("update").foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
     if not etl.path_exists(spark, versions):
