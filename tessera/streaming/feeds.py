@@ -17,7 +17,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.reports import REPORT_IDENTITY, clean_position, hour_bucket
 from tessera.functions.times import epoch_micros, hour_text_from_micros
@@ -89,49 +88,31 @@ def load_feed_stream(spark: SparkSession, source_dir: str, out_dir: str, files_p
 # First sighting of each report
 # ---------------------------------------------------------------------------------------------
 
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+_FIRSTS = T.StructType([*POSITION_REPORTS.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _first_sighting(key, frames, state):
-    """Emit a report's row with the smallest line number the first time the report is seen."""
-    if state.exists:
-        return
-    best = None
-    for pdf in frames:
-        row = pdf.loc[[pdf["line_no"].idxmin()]]
-        if best is None or int(row["line_no"].iat[0]) < int(best["line_no"].iat[0]):
-            best = row
-    if best is not None:
-        state.update((True,))
-        yield best[REPORT_COLUMNS]
-
-
-def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:
+def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Emit each report (rows equal except line_no) once, on its first arrival, across restarts.
 
-    The seen-report state lives in the stream's state store, keyed by the report identity; a
-    micro-batch bounds how many copies of one report a task sees at once.
+    The stored reports tell which ones were seen: a batch adds those that no earlier batch stored. A
+    report names its feed file, so only stored reports of the batch's range of file names are read.
     """
     table = os.path.join(out_dir, "reports")
-    rows = file_stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
-    # Pandas cannot tell NaN from NULL, so doubles cross into Python as their exact text form.
-    doubles = [f.name for f in POSITION_REPORTS.fields if isinstance(f.dataType, T.DoubleType)]
-    as_text = T.StructType(
-        [T.StructField(f.name, T.StringType()) if f.name in doubles else f for f in POSITION_REPORTS.fields]
-    )
-    encoded = rows.select(*[F.col(c).cast("string").alias(c) if c in doubles else F.col(c) for c in REPORT_COLUMNS])
-    firsts = encoded.groupBy(*REPORT_IDENTITY).applyInPandasWithState(
-        _first_sighting, as_text, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
-    firsts = firsts.select(*[F.col(c).cast("double").alias(c) if c in doubles else F.col(c) for c in REPORT_COLUMNS])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
+        names = batch.agg(F.min("source_file").alias("low"), F.max("source_file").alias("high")).first()
+        stored = etl.read_or_empty(spark, table, _FIRSTS).where(F.col("batch_id") < batch_id)
+        near = stored.where(F.col("source_file").isNull() | F.col("source_file").between(names["low"], names["high"]))
+        firsts = batch.groupBy(*REPORT_IDENTITY).agg(F.min("line_no").alias("line_no"))
+        if not near.isEmpty():
+            seen = near.select(*[F.col(c).alias(f"_seen_{c}") for c in REPORT_IDENTITY])
+            same = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in REPORT_IDENTITY]
+            firsts = firsts.join(seen, same, "left_anti")
+        firsts.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
 
-    _run(firsts.writeStream.outputMode("append").foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
-    if not etl.path_exists(spark, table):
-        return spark.createDataFrame([], POSITION_REPORTS)
-    return spark.read.schema(POSITION_REPORTS).parquet(table).select(*REPORT_COLUMNS)
+    rows = file_stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
+    _run(rows.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
+    return etl.read_or_empty(spark, table, _FIRSTS).select(*REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------
