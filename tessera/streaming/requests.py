@@ -18,13 +18,13 @@ from tessera.sources.tables import RESULT_POSTS, VECTOR_FILES
 from tessera.streaming.feeds import _run, file_stream
 
 
-def relay_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 2) -> DataFrame:
+def relay_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Unpack arriving posts and archive one snapshot per epoch second; returns the archived rows."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         relay.archive(batch, out_dir, batch_id)
 
-    posts = spark.readStream.schema(RESULT_POSTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    posts = file_stream(spark, source_dir, RESULT_POSTS, files_per_batch)
     _run(posts.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))
     if not path_exists(spark, os.path.join(out_dir, "snapshots")):
         return spark.createDataFrame([], relay.RELAY_ROWS)

@@ -64,6 +64,7 @@ def test_times_a_microsecond_apart_are_two_reports(spark, feed):
     (feeds.hourly_counts_stream, tables.position_reports),
     (feeds.last_position_stream, tables.position_reports),
     (feeds.dedup_stream, tables.position_reports),
+    (requests.relay_stream, tables.result_posts),
 ])
 def test_many_small_files_make_one_batch(spark, sf001, stream, table):
     folder, out = tempfile.mkdtemp(prefix="incoming-"), tempfile.mkdtemp(prefix="stream-out-")
