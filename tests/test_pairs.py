@@ -156,3 +156,24 @@ def test_banded_pairs_find_near_duplicates_once(spark):
     assert all(abs(exact.get((r.id, r.id2), r.score) - r.score) < 1e-12 for r in got)
     found = sum((r.id, r.id2) in exact for r in got)
     assert found >= 0.9 * len(exact)
+
+
+def test_large_groups_are_copied_into_few_tiles(spark, monkeypatch):
+    """Blocks grow with the group, are compared in slices, and give the pairs of many small blocks."""
+    df = _random_vectors(spark, 700, [4], 1, seed=5)
+    monkeypatch.setattr(P, "DEFAULT_BLOCK_ROWS", 20)
+    rows = P.scorable_rows(df, "vec_id", "embedding", [])
+    assert P.tiles(rows, [], None).count() == P.MOST_BLOCKS * rows.count()
+    frames = [r.asDict() for r in rows.select("id", "emb", "dim", "rid").collect()]
+    whole = P.pd.DataFrame(frames).assign(ti=0, tj=0, blk=0)
+    for kernel, cut, order in [
+        (P.pair_tile_kernel([], "dim", 0.5, None, False, False, False), None, ["id", "id2", "score"]),
+        (P.self_knn_tile_kernel(3, []), P._best_k(3), ["rid", "id", "id2", "score"]),
+        (P.histogram_tile_kernel([], "dim", 0.1), None, ["bucket_low"]),
+    ]:
+        sliced = P.pd.concat(P.in_slices(kernel, cut)(iter([whole])))
+        want = kernel(whole)
+        if "pairs" in want:
+            sliced = sliced.groupby("bucket_low", as_index=False).sum()
+        tidy = lambda f: f.sort_values(order).reset_index(drop=True)
+        P.pd.testing.assert_frame_equal(tidy(sliced), tidy(want), check_exact=True)
