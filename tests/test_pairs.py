@@ -177,3 +177,11 @@ def test_large_groups_are_copied_into_few_tiles(spark, monkeypatch):
             sliced = sliced.groupby("bucket_low", as_index=False).sum()
         tidy = lambda f: f.sort_values(order).reset_index(drop=True)
         P.pd.testing.assert_frame_equal(tidy(sliced), tidy(want), check_exact=True)
+
+
+def test_a_tile_returns_its_own_first_pairs_only(spark):
+    # 3,000 rows are two blocks by default; one block of all rows is compared in slices.
+    df = spark.range(3000).selectExpr("1L AS upload_id", "id AS vec_id", "array(1 + id / 1000, 1D) AS embedding", "1 AS label")
+    one_tile = P.scored_pairs(df, threshold=0.5, k=10, block_rows=3000).collect()
+    want = S.similar_pairs(df, 0.5, 10, block_rows=500).collect()
+    assert sorted(one_tile) == sorted(want)
