@@ -3,6 +3,7 @@
 import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +186,19 @@ def test_a_tile_returns_its_own_first_pairs_only(spark):
     one_tile = P.scored_pairs(df, threshold=0.5, k=10, block_rows=3000).collect()
     want = S.similar_pairs(df, 0.5, 10, block_rows=500).collect()
     assert sorted(one_tile) == sorted(want)
+
+
+def test_copies_are_linked_by_fewer_links_than_rows(spark):
+    df = spark.range(400).selectExpr(
+        "1L AS upload_id", "id AS vec_id", "array(1D, CAST(id % 4 AS DOUBLE)) AS embedding", "1 AS label"
+    )
+    links = P.linked_ids(df, min_cosine=0.999, block_rows=400).collect()
+    assert sorted((r.id, r.id2) for r in links) == sorted((i % 4, i) for i in range(4, 400))
+    groups = S.duplicate_vector_groups(df).collect()
+    assert sorted((r.vec_id, r.group_id, r["size"]) for r in groups) == [(i, i % 4, 100) for i in range(400)]
+
+
+def test_a_chain_of_near_copies_is_one_set():
+    found = pd.DataFrame({"id": range(0, 999), "id2": range(1, 1000)}).sample(frac=1, random_state=1)
+    links = P._fewest_links(found)
+    assert sorted(zip(links["id"], links["id2"])) == [(0, i) for i in range(1, 1000)]
