@@ -202,3 +202,41 @@ def test_a_chain_of_near_copies_is_one_set():
     found = pd.DataFrame({"id": range(0, 999), "id2": range(1, 1000)}).sample(frac=1, random_state=1)
     links = P._fewest_links(found)
     assert sorted(zip(links["id"], links["id2"])) == [(0, i) for i in range(1, 1000)]
+
+
+def _tile(rows, dim, seed):
+    """One diagonal tile of made-up vectors, some of them copies, some long, some sharing an id."""
+    rng = P.np.random.default_rng(seed)
+    emb = rng.standard_normal((rows, dim))
+    emb[rows // 2 : rows // 2 + rows // 10] = emb[0]
+    emb[:: rows // 7] *= 40
+    return pd.DataFrame({"id": rng.integers(0, rows, rows), "emb": list(emb), "dim": dim, "blk": 0, "ti": 0, "tj": 0})
+
+
+@pytest.mark.parametrize("single_precision", [False, True])
+@pytest.mark.parametrize("ties", [False, True])
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_first_pairs_of_a_tile_equal_those_of_all_its_pairs(monkeypatch, single_precision, ties, blocks):
+    monkeypatch.setattr(P, "_STRIP", 32)
+    tile = _tile(300, 5, seed=3)
+    if blocks == 2:
+        tile = tile.assign(tj=1, blk=P.np.arange(300) % 2)
+    every = P.pair_tile_kernel([], "dim", 0.5, None, False, False, False)(tile)
+    for k in (1, 40, 3000, 10**6):
+        got = pd.concat(P.first_pairs_in_tile([], "dim", 0.5, k, ties, False, single_precision)(iter([tile])))
+        want = P._first_pairs(k, ties)(every)
+        order = ["score", "id", "id2"]
+        tidy = lambda f: f.sort_values(order).reset_index(drop=True)
+        pd.testing.assert_frame_equal(tidy(got), tidy(want), check_exact=True)
+
+
+def test_few_pairs_of_a_large_tile_need_an_exact_score(monkeypatch):
+    scored = []
+    exact = P.exact_dots
+    monkeypatch.setattr(P, "exact_dots", lambda a, b, ia, ib: scored.append(len(ia)) or exact(a, b, ia, ib))
+    monkeypatch.setattr(P, "_STRIP", 50)
+    df = pd.DataFrame({"id": range(1000), "emb": list(P.np.random.default_rng(1).standard_normal((1000, 8)))})
+    tile = df.assign(dim=8, blk=0, ti=0, tj=0)
+    (found,) = P.first_pairs_in_tile([], "dim", 0.5, 100, False, False)(iter([tile]))
+    # 210 slices with 100 first pairs each would be 21,000 exact scores, besides the norms.
+    assert len(found) == 100 and sum(scored) < 5000
