@@ -95,6 +95,30 @@ def test_tiled_top_k_and_histogram_equal_brute_force(spark):
     assert hist == brute
 
 
+def _two_blocks(emb):
+    n = len(emb)
+    blk = [0] * (n // 2) + [1] * (n - n // 2)
+    return P.pd.DataFrame({"id": range(n), "emb": list(emb), "dim": len(emb[0]), "ti": 0, "tj": 1, "blk": blk})
+
+
+def test_histogram_of_a_tile_whose_scores_lie_in_one_positive_bucket():
+    got = P.histogram_tile_kernel([], "dim", 0.1)(_two_blocks(P.np.full((20, 4), 0.49)))
+    assert got.to_dict("list") == {"bucket_low": [0.9], "pairs": [100]}
+
+
+def test_one_long_vector_leaves_the_other_scores_of_a_histogram_in_single_precision(monkeypatch):
+    emb = P.np.random.default_rng(2).standard_normal((400, 16)) / 4
+    emb[7] *= 1000
+    summed, exact = [], P.exact_dots
+    monkeypatch.setattr(P, "exact_dots", lambda a, b, ia, ib: summed.append(len(ia)) or exact(a, b, ia, ib))
+    got = P.histogram_tile_kernel([], "dim", 0.1)(_two_blocks(emb))
+    a, b = emb[:200], emb[200:]
+    every = exact(a, b, *P.np.divmod(P.np.arange(200 * 200), 200))
+    low, pairs = P.np.unique(P.np.floor(every * 10) / 10, return_counts=True)
+    assert got["bucket_low"].tolist() == low.tolist() and got["pairs"].tolist() == pairs.tolist()
+    assert sum(summed) < 500
+
+
 def test_knn_equals_brute_force(spark):
     df = _random_vectors(spark, 200, [3], 1, seed=5)
     got = P.knn(df, df, k=3, payload=["upload_id"], block_rows=16).select("rid", "id", "id2", "score", "rank")
