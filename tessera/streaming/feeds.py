@@ -128,6 +128,8 @@ _KEYS = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+#: The columns of the stored reports that the counts need.
+_COUNTED = ["route_id", "vehicle_id", "report_hour"]
 _COUNTS = T.StructType(
     [
         T.StructField("route_id", T.StringType()),
@@ -165,8 +167,8 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
             "vehicle_id",
             report_fingerprint().alias("report_key"),
             hour_bucket().alias("report_hour"),
-        ).dropDuplicates(["report_key", "report_hour"])
-        # Worked out once and kept (memory, spilling to disk) for the list of hours and the new keys.
+        ).distinct()
+        # Worked out once and kept (memory, spilling to disk) for the list of hours, the new keys and the counts.
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store(new, batch_id)
@@ -178,17 +180,27 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
         touched = [r["report_hour"] for r in new.select("report_hour").distinct().collect()]
         if not touched:
             return
-        stored = etl.read_or_empty(spark, keys_path, _KEYS).where(F.col("report_hour").isin(touched))
-        earlier = stored.where(F.col("batch_id") < batch_id).select("report_key", "report_hour")
-        fresh = new.join(earlier, ["report_key", "report_hour"], "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        replace_partitions(fresh.select(*_KEYS.fieldNames()), keys_path, ["report_hour", "batch_id"])
-        current = etl.read_or_empty(spark, keys_path, _KEYS).where(
-            F.col("report_hour").isin(touched) & (F.col("batch_id") <= batch_id)
-        )
+        if not etl.path_exists(spark, keys_path):
+            add(new, new, batch_id)
+            return
+        stored = spark.read.schema(_KEYS).parquet(keys_path)
+        earlier = stored.where(F.col("report_hour").isin(touched) & (F.col("batch_id") < batch_id))
+        seen = earlier.select("report_key", "report_hour")
+        fresh = new.join(seen, ["report_key", "report_hour"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            add(fresh, fresh.select(*_COUNTED).unionByName(earlier.select(*_COUNTED)), batch_id)
+        finally:
+            fresh.unpersist()
+
+    def add(fresh: DataFrame, current: DataFrame, batch_id: int) -> None:
+        """Store the counts of all reports of the hours a batch touched, and the reports first seen in it."""
         counts = current.groupBy("route_id", "report_hour").agg(
             F.count(F.lit(1)).alias("reports"), F.count_distinct("vehicle_id").alias("vehicles")
         )
         replace_partitions(counts.select(*_COUNTS.fieldNames()), counts_path, ["report_hour"])
+        # Written last, since Spark drops kept rows that were read from a folder when that folder is written to.
+        keys = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        replace_partitions(keys.select(*_KEYS.fieldNames()), keys_path, ["report_hour", "batch_id"])
 
     reports = file_stream(spark, source_dir, POSITION_REPORTS, files_per_batch)
     _run(reports.writeStream.foreachBatch(commit), os.path.join(out_dir, "_checkpoint"))

@@ -71,3 +71,21 @@ def test_many_small_files_make_one_batch(spark, sf001, stream, table):
     table(spark, sf001).limit(40).repartition(6).write.mode("overwrite").parquet(folder)
     stream(spark, folder, out)
     assert [f for f in os.listdir(os.path.join(out, "_checkpoint", "commits")) if f.isdigit()] == ["0"]
+
+
+def test_hourly_counts_take_a_batch_from_memory_and_count_resent_reports_once(spark, feed, monkeypatch):
+    reports, names = feed
+    day = reports.where(F.col("source_file") == names[0]).limit(200)
+    # Made up for the test: rows without a route, and a second file that sends half of the reports again.
+    first = day.withColumn("inferred_route_id", F.when(F.col("line_no") % 3 > 0, F.col("inferred_route_id")))
+    again = first.where("line_no % 2 = 0").withColumn("line_no", F.col("line_no") + 1000)
+    late = first.withColumn("distance_along_trip", F.lit(-1.0))
+    folder, out = tempfile.mkdtemp(prefix="incoming-"), tempfile.mkdtemp(prefix="stream-out-")
+    read, write = [], feeds.replace_partitions
+    monkeypatch.setattr(feeds, "replace_partitions", lambda df, *args: (read.extend(df.inputFiles()), write(df, *args)))
+    for part in (first, again.unionByName(late)):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        counts = feeds.hourly_counts_stream(spark, folder, out).collect()
+    assert diff(counts, R.hourly_route_counts(first.unionByName(again).unionByName(late)).collect()) is None
+    assert any("batch_id=0" in f for f in read) and not any("batch_id=1" in f for f in read)
+    assert sum(r.reports for r in counts) == 2 * sum(r.reports for r in R.hourly_route_counts(first).collect())
