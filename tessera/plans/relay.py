@@ -99,7 +99,8 @@ def read_snapshots(spark, out_dir: str) -> DataFrame:
     stored = spark.read.schema(SNAPSHOT).text(path)
     doc = F.parse_json(F.col("value"))
     parsed = stored.select("run_ts", field(doc, "post_id", "bigint").alias("post_id"), field(doc, "data", "array<variant>").alias("data"))
-    exploded = parsed.select("run_ts", "post_id", F.posexplode("data").alias("pos", "values"))
+    # A plain posexplode would first filter on the parsed array, and so parse each document once more.
+    exploded = parsed.select("run_ts", "post_id", F.posexplode_outer("data").alias("pos", "values")).where(F.col("pos").isNotNull())
     return exploded.select("run_ts", "post_id", F.col("pos").cast("int"), compact_json(F.col("values")).alias("values_json"))
 
 

@@ -36,6 +36,17 @@ def test_latest_post_wins_its_second_and_snapshots_read_back(spark):
     assert again == rows
 
 
+def test_stored_snapshots_are_parsed_once_and_empty_ones_give_no_rows(spark, tmp_path):
+    # Documents made up for the test.
+    for stamp, text in {1: '{"post_id":7,"data":[[1],null]}', 2: '{"post_id":8,"data":[]}'}.items():
+        (tmp_path / "snapshots" / f"run_ts={stamp}").mkdir(parents=True)
+        (tmp_path / "snapshots" / f"run_ts={stamp}" / "part.txt").write_text(text)
+    stored = relay.read_snapshots(spark, str(tmp_path))
+    assert [tuple(r) for r in stored.orderBy("pos").collect()] == [(1, 7, 0, "[1]"), (1, 7, 1, "null")]
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
+
+
 def test_posts_are_archived_by_many_tasks(spark, tmp_path, monkeypatch):
     posts = spark.createDataFrame(POSTS, "post_id bigint, received_at timestamp_ntz, body string").repartition(4)
     tasks, write = {}, relay.replace_partitions
